@@ -28,7 +28,7 @@ def service_date(epoch_seconds: str | Column = "date", tz: str = "UTC") -> Colum
     if tz.upper() == "UTC":
         return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.timestampadd("SECOND", secs.cast("bigint"), epoch)
+    utc_wall = F.timestamp_add("SECOND", secs.cast("bigint"), epoch)
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
     return local_wall.cast("date")
 
