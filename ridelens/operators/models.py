@@ -131,7 +131,10 @@ def daily_demand_forecast(
 # --------------------------------------------------------------- wait model
 
 WAIT_FACTORS = ("pickup_zone", "time_of_day", "weekday", "business")
-DEFAULT_SHRINKAGE = 20.0
+# Pseudo-count pulling each level's effect towards zero.  Waits vary by about
+# 150 s around their mean while zone, period, weekday and platform move the
+# mean by about 10 s, so the noise-to-signal variance ratio is in the hundreds.
+DEFAULT_SHRINKAGE = 400.0
 DEFAULT_SWEEPS = 2
 
 
