@@ -44,8 +44,8 @@ def require_unique_zone_keys(zones: DataFrame) -> None:
 
 
 def prepared_zones(zones: DataFrame) -> DataFrame:
-    """The zone columns used for lookups, broadcast-hinted when provably small."""
-    return broadcast_if_bounded(zones.select("LocationID", *ZONE_ATTRIBUTES))
+    """The zone table, broadcast-hinted when provably small (checked once per frame)."""
+    return broadcast_if_bounded(zones)
 
 
 def zone_lookup(

@@ -12,21 +12,24 @@ Definition, with reset probability ``r`` and tolerance ``tol``:
   number of vertices.
 
 The graph is collapsed once to weighted ``(src, dst)`` pairs (the only pass
-over trips), which is checkpointed.  Vertex state stays a distributed
-DataFrame; each round is a join of the active vertices to the pairs, a
-``groupBy(dst).sum`` and a left join back, and is checkpointed to the shared
-checkpoint folder so the lineage never grows with the number of rounds and a
-lost executor only recomputes one round.  Only two scalars reach the driver:
-whether anything will be sent, and the rank total used for scaling.
+over trips), which is stored in the shared checkpoint folder.  Vertex state
+stays a distributed DataFrame; each round is a join of the active vertices to
+the pairs, a ``groupBy(dst).sum`` and a left join back, and is stored there
+too, so the lineage never grows with the number of rounds and a lost
+executor only recomputes one round.  Only scalars reach the driver: the
+vertex count, how many vertices will send next round, and the rank total
+used for scaling.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelens.operators.graph import pair_counts
-from ridelens.session import checkpoint_root
+from ridelens.session import DEFAULT_BROADCAST_MAX_ROWS, scratch_path
 
 DEFAULT_RESET = 0.17
 DEFAULT_TOL = 0.01
@@ -50,46 +53,65 @@ def pagerank(
     reset: float = DEFAULT_RESET,
     tol: float = DEFAULT_TOL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Vertex columns plus ``pagerank``; raises when ``max_rounds`` is reached."""
-    checkpoint_root(vertices.sparkSession)
+    """Vertex columns plus ``pagerank``; raises when ``max_rounds`` is reached.
+
+    Each round's vertex state is written as a Parquet table under
+    ``work_dir`` (a new folder under the shared checkpoint folder by
+    default) and read back, which cuts the lineage.  Whether the next round
+    has anything to send is observed while that table is written, so a round
+    costs one job.  When the vertex count is within the broadcast bound, the
+    per-vertex frames are broadcast and only the ``groupBy(dst)`` shuffles.
+    """
+    spark = vertices.sparkSession
+    root = work_dir or scratch_path(spark, "pagerank")
     damping = 1.0 - reset
-    weights = weighted_pairs(edges, vertices).checkpoint()
-    senders_out = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     ids = vertices.select("id").where(F.col("id").isNotNull())
-    state = (
-        ids.join(senders_out, "id", "left")
-        .select(
-            "id",
-            F.lit(reset).alias("rank"),
-            F.lit(reset).alias("delta"),
-            F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
-        )
-        .checkpoint()
+    n_vertices = ids.count()
+    small = n_vertices <= DEFAULT_BROADCAST_MAX_ROWS
+    hint = F.broadcast if small else (lambda df: df)
+
+    weighted_pairs(edges, vertices).write.mode("overwrite").parquet(f"{root}/weights")
+    weights = spark.read.parquet(f"{root}/weights")
+    has_out = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    initial = ids.join(hint(has_out), "id", "left").select(
+        "id",
+        F.lit(reset).alias("rank"),
+        F.lit(reset).alias("delta"),
+        F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
     )
-    for _ in range(max_rounds):
-        senders = state.where((F.col("delta") > tol) & F.col("has_out"))
-        if senders.isEmpty():
-            break
+
+    def store(df: DataFrame, round_no: int) -> tuple[DataFrame, int]:
+        sending = Observation(f"pagerank_senders_{uuid.uuid4().hex}")
+        observed = df.observe(sending, F.count_if((F.col("delta") > tol) & F.col("has_out")).alias("n"))
+        path = f"{root}/state-{round_no}"
+        observed.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path), sending.get["n"]
+
+    state, senders_left = store(initial, 0)
+    rounds = 0
+    while senders_left > 0:
+        if rounds >= max_rounds:
+            raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
+        senders = state.where((F.col("delta") > tol) & F.col("has_out")).select(F.col("id").alias("src"), "delta")
         received = (
-            senders.select(F.col("id").alias("src"), "delta")
-            .join(weights, "src")
+            weights.join(hint(senders), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("delta") * F.col("weight")).alias("received"))
         )
         new_delta = F.coalesce(F.col("received") * damping, F.lit(0.0))
-        state = (
-            state.join(received, state["id"] == received["dst"], "left")
-            .select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out")
-            .checkpoint()
+        rounds += 1
+        state, senders_left = store(
+            state.join(hint(received), state["id"] == received["dst"], "left").select(
+                "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out"
+            ),
+            rounds,
         )
-    else:
-        if not state.where((F.col("delta") > tol) & F.col("has_out")).isEmpty():
-            raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
-    totals = state.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n")).first()
-    scale = totals["n"] / totals["total"] if totals["total"] else 1.0
+    total = state.agg(F.sum("rank")).first()[0]
+    scale = n_vertices / total if total else 1.0
     ranked = state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
-    return vertices.join(ranked, "id", "left")
+    return vertices.join(hint(ranked), "id", "left")
 
 
 def top_pagerank(ranked: DataFrame, k: int = 5) -> DataFrame:

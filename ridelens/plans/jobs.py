@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from ridelens.sources.tables import read_trips, read_zones
 
 log = logging.getLogger(__name__)
 
+# Reports of the full run submitted to Spark at the same time.
+REPORT_CONCURRENCY = 4
+
 # The three monthly business exports: report name -> measure column.
 MONTHLY_EXPORTS = {
     "trip_counts": "trip_count",
@@ -54,10 +58,12 @@ def export_monthly_reports(
     """
     stamp = stamp or dt.datetime.now()
     combined = _materialize(reports.monthly_business_report(read_trips(spark, tables_dir)), f"{base}/_monthly_report")
-    paths = {}
-    for name, measure in MONTHLY_EXPORTS.items():
-        paths[name] = csv_export(combined.select("business", "month", measure), base, name, stamp)
-    return combined, paths
+    with ThreadPoolExecutor(max_workers=len(MONTHLY_EXPORTS)) as pool:
+        futures = {
+            name: pool.submit(csv_export, combined.select("business", "month", measure), base, name, stamp)
+            for name, measure in MONTHLY_EXPORTS.items()
+        }
+    return combined, {name: f.result() for name, f in futures.items()}
 
 
 def monthly_business_report_export(
@@ -138,8 +144,16 @@ def rideshare_report_run(
         "top_routes_by_volume": ranking.top_routes_by_volume(trips, zones, 10),
     }
     paths = {"daily_avg_wait": f"{out}/daily_avg_wait"}
-    for name, df in built.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    # The reports are independent: submit their jobs together so the cluster
+    # runs the small ones side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+        list(pool.map(write, built.items()))
+    for name in built:
         paths[name] = f"{out}/{name}"
     for name, path in exported.items():
         paths[f"export:{name}"] = path

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ridelens-{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Frames already checked, keyed by the frame object, with the check's outcome.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast join only after proving the frame has at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows.  Larger frames are returned
-    unhinted, so Spark plans a shuffle join (or an adaptive broadcast when its
-    runtime statistics allow it).
+    The check reads at most ``max_rows + 1`` rows and is remembered for the
+    frame object, so a job that joins the same lookup several times checks
+    it once.  Larger frames are returned unhinted, so Spark plans a shuffle
+    join (or an adaptive broadcast when its runtime statistics allow it).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    outcomes = _CHECKED.setdefault(df, {})
+    if max_rows not in outcomes:
+        outcomes[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if outcomes[max_rows] else df
