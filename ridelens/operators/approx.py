@@ -71,3 +71,12 @@ WHERE pickup_location IN (SELECT LocationID FROM taxi_zones)
   AND dropoff_location IN (SELECT LocationID FROM taxi_zones)
 GROUP BY 1
 """
+
+EXACT_TOP_ROUTES_SQL = """
+SELECT pz.Zone || ' to ' || dz.Zone AS Route, count(*) AS trip_count
+FROM rideshare_trips t
+JOIN taxi_zones pz ON t.pickup_location = pz.LocationID
+JOIN taxi_zones dz ON t.dropoff_location = dz.LocationID
+WHERE pz.Zone IS NOT NULL AND dz.Zone IS NOT NULL
+GROUP BY 1 ORDER BY trip_count DESC, Route LIMIT 10
+"""

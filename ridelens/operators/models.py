@@ -135,7 +135,7 @@ WAIT_FACTORS = ("pickup_zone", "time_of_day", "weekday", "business")
 # 150 s around their mean while zone, period, weekday and platform move the
 # mean by about 10 s, so the noise-to-signal variance ratio is in the hundreds.
 DEFAULT_SHRINKAGE = 400.0
-DEFAULT_SWEEPS = 2
+DEFAULT_SWEEPS = 1
 
 
 def wait_features(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -129,22 +129,21 @@ def streaming_adjustment_upsert(
 ) -> DataFrame:
     """Apply arriving fare corrections to the trip table, keyed by trip_id.
 
-    Each micro-batch is deduplicated, corrections for unknown trips are set
-    aside in ``<out>/unknown``, and the rest are appended to the correction
-    log ``<out>/log`` (one partition per batch; a replay overwrites it).  The
-    trip table is merged on read: the log is folded into a per-trip state with
-    the order-independent latest-correction rule and joined to the
-    deduplicated trips, so an older correction arriving later never wins and
-    a repeated one changes nothing.
+    Each micro-batch is deduplicated and appended to the correction log
+    ``<out>/log`` (one partition per batch; a replay overwrites it), so a
+    micro-batch never touches the large trip table.  The trip table is merged
+    on read: the log is folded into a per-trip state with the
+    order-independent latest-correction rule and joined to the deduplicated
+    trips on ``trip_id``, so an older correction arriving later never wins
+    and a repeated one changes nothing.  After each run, corrections naming no
+    known trip are set aside in ``<out>/unknown``.
     """
-    trip_keys = trips.select("trip_id").distinct()
-    log_dir, unknown_dir = f"{out_dir}/log", f"{out_dir}/unknown"
+    log_dir = f"{out_dir}/log"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        distinct = corrections.distinct_corrections(batch)
-        write_batch(distinct.join(trip_keys, "trip_id", "left_anti"), unknown_dir, batch_id)
-        write_batch(distinct.join(trip_keys, "trip_id", "left_semi"), log_dir, batch_id)
+        write_batch(corrections.distinct_corrections(batch), log_dir, batch_id)
 
     run_until_caught_up(adjustment_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint_dir)
     log = read_batches(spark, log_dir, ADJUSTMENT_SCHEMA).drop("batch_id")
+    corrections.unknown_trip_corrections(log, trips).write.mode("overwrite").parquet(f"{out_dir}/unknown")
     return corrections.apply_corrections(trips, corrections.latest_trip_adjustments(log))

@@ -41,7 +41,7 @@ def test_upsert_dedups_applies_and_is_idempotent(spark):
     assert (rows[2].driver_total_pay, rows[2].rideshare_profit, rows[2].adjustment_count) == (16.0, 5.5, 2)
     assert rows[3].adjustment_count == 0 and rows[3].last_adjusted_at is None
     twice = corrections.trip_adjustment_upsert(trips, adj.unionAll(adj))
-    assert twice.exceptAll(merged).count() == 0 and merged.exceptAll(twice).count() == 0
+    assert sorted(twice.collect(), key=str) == sorted(merged.collect(), key=str)
     assert [r.trip_id for r in corrections.unknown_trip_corrections(adj, trips).collect()] == [99]
 
 
