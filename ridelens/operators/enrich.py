@@ -76,9 +76,14 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, attributes: tuple[str, ...]
     return zone_lookup(with_pickup, z, "dropoff_location", "Dropoff", attributes)
 
 
-def with_service_date(trips: DataFrame, col: str = "date", tz: str = "UTC") -> DataFrame:
+def epoch_to_date(df: DataFrame, col: str = "date", tz: str = "UTC") -> DataFrame:
     """Replace epoch seconds in ``col`` by the calendar date in ``tz``, in place."""
-    return trips.withColumn(col, service_date(col, tz))
+    return df.withColumn(col, service_date(col, tz))
+
+
+def with_service_date(trips: DataFrame, col: str = "date", tz: str = "UTC") -> DataFrame:
+    """Trips with their epoch-seconds date replaced by the service date."""
+    return epoch_to_date(trips, col, tz)
 
 
 def known_zone_keys(zones: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a fresh local folder is made and registered
-    as the checkpoint directory; that fallback is only meant for local runs.
+    When the session names none, a local-mode session gets a fresh local
+    folder registered as its checkpoint directory; any other master raises,
+    since executors on other machines could not see a local folder.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -35,6 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage: jobs store intermediate "
+            "tables and checkpoints there, and a machine-local folder is not visible to executors"
+        )
     local = tempfile.mkdtemp(prefix="ridelens-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

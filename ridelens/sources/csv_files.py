@@ -68,3 +68,8 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -
 def typed_csv_scan(spark: SparkSession, path: str, schema: StructType = TRIP_SCHEMA) -> DataFrame:
     """Trip CSV files typed by column name; unreadable values become null."""
     return type_by_name(read_csv_text(spark, path), schema)
+
+
+def typed_schema_scan(spark: SparkSession, path: str, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Headered CSV files typed by ``schema``, bound by column name (never by position)."""
+    return typed_csv_scan(spark, path, schema)
