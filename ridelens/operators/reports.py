@@ -432,3 +432,29 @@ WITH ends AS (
 SELECT LocationID, service_date, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs
 FROM ends WHERE LocationID IN (SELECT LocationID FROM taxi_zones) GROUP BY ALL
 """
+
+
+def borough_service_level(trips: DataFrame, zones: DataFrame, seconds: float = 300) -> DataFrame:
+    """Per pickup borough and month: trips, trips with a known wait, and the
+    share of those whose wait exceeds ``seconds`` (a service-level report)."""
+    wait = F.col("request_to_pickup")
+    agg = (
+        _with_month(_pickup_borough(trips, zones))
+        .groupBy("Pickup_Borough", "month")
+        .agg(
+            _count().alias("trip_count"),
+            F.count(wait).alias("waited_trips"),
+            F.count_if(wait > seconds).alias("slow_pickups"),
+        )
+    )
+    return agg.withColumn("slow_share", F.try_divide(F.col("slow_pickups"), F.col("waited_trips")))
+
+
+BOROUGH_SERVICE_LEVEL_SQL = f"""
+SELECT Pickup_Borough, {MONTH_SQL} AS month, count(*) AS trip_count,
+       count(request_to_pickup) AS waited_trips,
+       count(*) FILTER (WHERE request_to_pickup > 300) AS slow_pickups,
+       CASE WHEN count(request_to_pickup) > 0
+            THEN (count(*) FILTER (WHERE request_to_pickup > 300)) / count(request_to_pickup) END AS slow_share
+FROM ({ENRICHED_TRIPS_SQL}) e GROUP BY ALL
+"""

@@ -7,7 +7,6 @@ tables and returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelens.operators import approx, models, ranking, reports
 from ridelens.operators.enrich import enrich_trips, with_service_date, zone_lookup, prepared_zones, zone_key_check as _zone_key_check
@@ -213,3 +212,8 @@ def wait_time_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups and dropoffs per zone and service date."""
     return reports.zone_daily_activity(*_tz(spark, tables_dir))
+
+
+def borough_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of slow pickups (wait over 300 s) per pickup borough and month."""
+    return reports.borough_service_level(*_tz(spark, tables_dir), seconds=300)
