@@ -13,9 +13,9 @@ Definition, with reset probability ``r`` and tolerance ``tol``:
 
 The graph is collapsed once to weighted ``(src, dst)`` pairs (the only pass
 over trips), which is stored in the shared checkpoint folder.  Vertex state
-stays a distributed DataFrame; each round is a join of the active vertices to
-the pairs, a ``groupBy(dst).sum`` and a left join back, and is stored there
-too, so the lineage never grows with the number of rounds and a lost
+stays a distributed DataFrame; each round joins the active vertices to the
+pairs and meets the resulting messages with the current state in one
+``groupBy(id)``, and is stored there too, so the lineage never grows with the number of rounds and a lost
 executor only recomputes one round.  Only scalars reach the driver: the
 vertex count, how many vertices will send next round, and the rank total
 used for scaling.
@@ -34,6 +34,13 @@ from ridelens.session import DEFAULT_BROADCAST_MAX_ROWS, scratch_path
 DEFAULT_RESET = 0.17
 DEFAULT_TOL = 0.01
 DEFAULT_MAX_ROUNDS = 200
+# Rounds computed per stored state table.  Each round reads its input state
+# twice, so the plan of a chunk grows as 2 ** rounds_per_store; keep it small.
+DEFAULT_ROUNDS_PER_STORE = 2
+
+
+STATE_SCHEMA = "id string, rank double, delta double, has_out boolean"
+WEIGHTS_SCHEMA = "src string, dst string, weight double"
 
 
 class PageRankDidNotConverge(RuntimeError):
@@ -54,6 +61,7 @@ def pagerank(
     tol: float = DEFAULT_TOL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     work_dir: str | None = None,
+    rounds_per_store: int = DEFAULT_ROUNDS_PER_STORE,
 ) -> DataFrame:
     """Vertex columns plus ``pagerank``; raises when ``max_rounds`` is reached.
 
@@ -73,7 +81,7 @@ def pagerank(
     hint = F.broadcast if small else (lambda df: df)
 
     weighted_pairs(edges, vertices).write.mode("overwrite").parquet(f"{root}/weights")
-    weights = spark.read.parquet(f"{root}/weights")
+    weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{root}/weights")
     has_out = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     initial = ids.join(hint(has_out), "id", "left").select(
         "id",
@@ -87,27 +95,38 @@ def pagerank(
         observed = df.observe(sending, F.count_if((F.col("delta") > tol) & F.col("has_out")).alias("n"))
         path = f"{root}/state-{round_no}"
         observed.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path), sending.get["n"]
+        return spark.read.schema(STATE_SCHEMA).parquet(path), sending.get["n"]
+
+    def step(state: DataFrame) -> DataFrame:
+        senders = state.where((F.col("delta") > tol) & F.col("has_out")).select(F.col("id").alias("src"), "delta")
+        messages = weights.join(hint(senders), "src").select(
+            F.col("dst").alias("id"),
+            (F.col("delta") * F.col("weight")).alias("message"),
+            F.lit(None).cast("double").alias("rank"),
+            F.lit(None).cast("boolean").alias("has_out"),
+        )
+        current = state.select("id", F.lit(None).cast("double").alias("message"), "rank", "has_out")
+        # One shuffle per round: messages and the current state meet in one
+        # aggregation per vertex instead of an aggregation and a join.
+        merged = messages.unionByName(current).groupBy("id").agg(
+            F.sum("message").alias("received"), F.max("rank").alias("rank"), F.max("has_out").alias("has_out")
+        )
+        new_delta = F.coalesce(F.col("received") * damping, F.lit(0.0))
+        return merged.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out")
 
     state, senders_left = store(initial, 0)
     rounds = 0
     while senders_left > 0:
         if rounds >= max_rounds:
             raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
-        senders = state.where((F.col("delta") > tol) & F.col("has_out")).select(F.col("id").alias("src"), "delta")
-        received = (
-            weights.join(hint(senders), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("delta") * F.col("weight")).alias("received"))
-        )
-        new_delta = F.coalesce(F.col("received") * damping, F.lit(0.0))
-        rounds += 1
-        state, senders_left = store(
-            state.join(hint(received), state["id"] == received["dst"], "left").select(
-                "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out"
-            ),
-            rounds,
-        )
+        # A round after the last sending one changes nothing (no messages, all
+        # deltas 0), so several rounds can share one stored table exactly.
+        chunk = min(rounds_per_store, max_rounds - rounds)
+        nxt = state
+        for _ in range(chunk):
+            nxt = step(nxt)
+        rounds += chunk
+        state, senders_left = store(nxt, rounds)
     total = state.agg(F.sum("rank")).first()[0]
     scale = n_vertices / total if total else 1.0
     ranked = state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
