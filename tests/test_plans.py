@@ -30,3 +30,22 @@ def test_top_k_avoids_a_global_sort(spark, tables_dir):
 def test_monthly_report_aggregates_partially_before_the_shuffle(spark, tables_dir):
     plan = _plan(reports.monthly_business_report(read_trips(spark, tables_dir)))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_correction_merge_shuffles_the_trips_once(spark, tables_dir):
+    from ridelens.operators import corrections
+    from ridelens.sources.tables import read_adjustments
+
+    merged = corrections.trip_adjustment_upsert(read_trips(spark, tables_dir), read_adjustments(spark, tables_dir))
+    plan = _plan(merged)
+    # One exchange on trip_id per side of the join (trips, correction state);
+    # the deduplicated trips are not shuffled a second time.
+    assert plan.count("Exchange hashpartitioning(trip_id") == 2
+
+
+def test_graph_work_runs_on_pair_counts(spark, tables_dir):
+    from ridelens.operators import graph
+
+    vertices, edges = graph.graph_vertices(read_zones(spark, tables_dir)), graph.graph_edges(read_trips(spark, tables_dir))
+    plan = _plan(graph.same_area_connections(vertices, edges))
+    assert "partial_count" in plan and "BroadcastHashJoin" in plan
