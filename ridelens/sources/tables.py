@@ -25,8 +25,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to its types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's columns by name, converted to its types.
+
+    Columns that already have the type pass through unchanged; any other is
+    converted with ``try_cast``, so a value that does not convert becomes
+    null instead of failing the job.
+    """
+    current = dict((f.name, f.dataType) for f in df.schema.fields)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        cols.append((c if current.get(f.name) == f.dataType else c.try_cast(f.dataType)).alias(f.name))
+    return df.select(cols)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
