@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,36 +59,62 @@ def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
 
 
+# Every COMPACT_EVERY micro-batches the current table is written as a
+# snapshot, so readers fold one snapshot plus the changes after it instead of
+# the whole history.
+COMPACT_EVERY = 20
+
+
 def running_aggregate(
     stream: DataFrame,
     keys: list[str],
     aggregates: list,
     out_dir: str,
     checkpoint_dir: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Maintain running aggregates per key across restarts.
 
     The aggregation state lives in the checkpoint's state store.  In update
     mode each micro-batch emits the new running values of the keys it
-    touched; they are appended to a changelog partition of that batch (a
-    replay overwrites the same partition).  :func:`latest_per_key` reads the
-    current table.  No watermark is set, so rows arriving late, whatever
-    their date, still update their own group.
+    touched; they are written to ``<out>/changes/batch_id=<n>`` (a replay
+    overwrites the same partition), and every ``compact_every`` batches the
+    current table is also written to ``<out>/snapshots/batch_id=<n>``.
+    :func:`latest_per_key` reads the current table.  No watermark is set, so
+    rows arriving late, whatever their date, still update their own group.
     """
     agg = stream.groupBy(*keys).agg(*aggregates)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        write_batch(batch, f"{out_dir}/changes", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            snapshot = latest_per_key(batch.sparkSession, out_dir, keys)
+            write_batch(snapshot, f"{out_dir}/snapshots", batch_id)
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every key in a changelog: its row from the latest batch."""
-    changes = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/{BATCH_COLUMN}=*")
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+def _partitions(spark: SparkSession, folder: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.option("basePath", folder).parquet(f"{folder}/{BATCH_COLUMN}=*")
+    except AnalysisException:
+        return None
 
 
-BatchFn = Callable[[DataFrame, int], None]
+def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Current value of every key: its row from the latest snapshot or later change."""
+    changes = _partitions(spark, f"{out_dir}/changes")
+    snapshots = _partitions(spark, f"{out_dir}/snapshots")
+    if snapshots is not None:
+        # The max over the partition column reads no data columns.
+        last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+        base = snapshots.where(F.col(BATCH_COLUMN) == last)
+        recent = changes.where(F.col(BATCH_COLUMN) > last)
+        combined = base.unionByName(recent)
+    else:
+        combined = changes
+    values = [c for c in combined.columns if c not in keys and c != BATCH_COLUMN]
+    latest = combined.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

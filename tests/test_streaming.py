@@ -68,3 +68,16 @@ def test_adjustment_upsert_stream_equals_batch_merge(spark, small_tables_dir, sc
     run()
     _land(adj, f"{scratch}/land", newest_first, [1])
     _same(run(), corrections.trip_adjustment_upsert(trips, adj))
+
+
+def test_changelog_compaction_keeps_the_result(spark, small_tables_dir, scratch):
+    from ridelens.functions.dates import month_of_service
+    from ridelens.streaming.runner import latest_per_key, running_aggregate, trip_stream
+
+    trips = read_trips(spark, small_tables_dir)
+    _land(trips, f"{scratch}/land", F.pmod(F.col("trip_id"), F.lit(5)), range(5))
+    stream = trip_stream(spark, f"{scratch}/land/*", max_files_per_trigger=1).withColumn("month", month_of_service("date"))
+    running_aggregate(stream, ["business", "month"], [F.count(F.lit(1)).alias("trip_count")],
+                      f"{scratch}/out", f"{scratch}/ck", compact_every=2)
+    assert spark.read.parquet(f"{scratch}/out/snapshots").select("batch_id").distinct().count() >= 2
+    _same(latest_per_key(spark, f"{scratch}/out", ["business", "month"]), reports.monthly_trip_counts(trips))
