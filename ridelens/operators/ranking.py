@@ -21,14 +21,11 @@ def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
-def _top_boroughs(trips: DataFrame, zones: DataFrame, end: str, n: int, rank_fn) -> DataFrame:
-    key = "pickup_location" if end == "Pickup" else "dropoff_location"
-    borough = f"{end}_Borough"
-    counts = (
-        zone_lookup(trips, prepared_zones(zones), key, end, ("Borough",))
-        .groupBy(borough, month_of_service("date").alias("Month"))
-        .agg(_count().alias("trip_count"))
-    )
+def top_n_per_month(counts: DataFrame, borough: str, n: int, rank_fn) -> DataFrame:
+    """Keep each month's rows of ``(borough, Month, trip_count)`` whose rank is at most ``n``.
+
+    No tie-breaker is added to the window order, so tied boroughs are all kept.
+    """
     by_month = Window.partitionBy("Month").orderBy(F.desc("trip_count"))
     return (
         counts.withColumn("__rank", rank_fn().over(by_month))
@@ -38,14 +35,38 @@ def _top_boroughs(trips: DataFrame, zones: DataFrame, end: str, n: int, rank_fn)
     )
 
 
+def zone_pair_base(trips: DataFrame, keys: tuple[str, ...] = ("Month", "business")) -> DataFrame:
+    """Trips and summed driver pay per (pickup key, dropoff key, *keys).
+
+    Route and borough reports are derived from this aggregate, so zone names
+    are joined onto at most one row per key combination instead of one row
+    per trip, and several reports can share one scan of the trips.
+    ``keys`` may hold ``Month`` and ``business``.
+    """
+    group = [F.col("pickup_location"), F.col("dropoff_location")]
+    for k in keys:
+        group.append(month_of_service("date").alias("Month") if k == "Month" else F.col(k))
+    return trips.groupBy(*group).agg(_count().alias("trip_count"), F.sum("driver_total_pay").alias("total_pay"))
+
+
+def borough_month_counts(base: DataFrame, zones: DataFrame, end: str) -> DataFrame:
+    """``(<end>_Borough, Month, trip_count)`` from a zone-pair base with ``Month``."""
+    key = "pickup_location" if end == "Pickup" else "dropoff_location"
+    borough = f"{end}_Borough"
+    looked = zone_lookup(base, prepared_zones(zones), key, end, ("Borough",))
+    return looked.groupBy(borough, "Month").agg(F.sum("trip_count").alias("trip_count"))
+
+
 def top_pickup_boroughs(trips: DataFrame, zones: DataFrame, n: int = 5) -> DataFrame:
     """Most frequent pickup boroughs per month; ties share a rank and ranks skip."""
-    return _top_boroughs(trips, zones, "Pickup", n, F.rank)
+    counts = borough_month_counts(zone_pair_base(trips, ("Month",)), zones, "Pickup")
+    return top_n_per_month(counts, "Pickup_Borough", n, F.rank)
 
 
 def top_dropoff_boroughs(trips: DataFrame, zones: DataFrame, n: int = 5) -> DataFrame:
     """Most frequent dropoff boroughs per month; dense ranks, so ties never skip."""
-    return _top_boroughs(trips, zones, "Dropoff", n, F.dense_rank)
+    counts = borough_month_counts(zone_pair_base(trips, ("Month",)), zones, "Dropoff")
+    return top_n_per_month(counts, "Dropoff_Borough", n, F.dense_rank)
 
 
 def _routes(trips: DataFrame, zones: DataFrame, level: str) -> DataFrame:
@@ -55,42 +76,53 @@ def _routes(trips: DataFrame, zones: DataFrame, level: str) -> DataFrame:
     return enriched.withColumn("Route", route_label(f"Pickup_{level}", f"Dropoff_{level}"))
 
 
+def earning_routes(base: DataFrame, zones: DataFrame, k: int = 30) -> DataFrame:
+    """Top ``k`` borough routes by summed driver pay, from a zone-pair base."""
+    return (
+        _routes(base, zones, "Borough")
+        .groupBy("Route")
+        .agg(F.sum("total_pay").alias("total_profit"))
+        .orderBy(F.desc_nulls_last("total_profit"), F.asc_nulls_last("Route"))
+        .limit(k)
+    )
+
+
 def top_earning_routes(trips: DataFrame, zones: DataFrame, k: int = 30) -> DataFrame:
     """Borough-to-borough routes with the largest summed driver pay.
 
     The output column keeps the historical name ``total_profit`` although it
     sums ``driver_total_pay``.  Ties break on the route, nulls last.
     """
-    return (
-        _routes(trips, zones, "Borough")
-        .groupBy("Route")
-        .agg(F.sum("driver_total_pay").alias("total_profit"))
-        .orderBy(F.desc_nulls_last("total_profit"), F.asc_nulls_last("Route"))
-        .limit(k)
-    )
+    return earning_routes(zone_pair_base(trips, ()), zones, k)
 
 
-def route_counts_by_business(trips: DataFrame, zones: DataFrame, businesses: tuple[str, str] = ("Uber", "Lyft")) -> DataFrame:
-    """Trips per zone-to-zone route split by platform, as a one-pass fixed pivot."""
+def route_counts(base: DataFrame, zones: DataFrame, businesses: tuple[str, str] = ("Uber", "Lyft")) -> DataFrame:
+    """Zone-route trip counts split by platform, from a zone-pair base with ``business``."""
     first, second = businesses
-    counts = (
-        _routes(trips, zones, "Zone")
+    per_business = (
+        _routes(base, zones, "Zone")
         .groupBy("Route")
         .agg(
-            F.count_if(F.col("business") == first).alias("uber_count"),
-            F.count_if(F.col("business") == second).alias("lyft_count"),
+            F.sum(F.when(F.col("business") == first, F.col("trip_count")).otherwise(0)).alias("uber_count"),
+            F.sum(F.when(F.col("business") == second, F.col("trip_count")).otherwise(0)).alias("lyft_count"),
         )
     )
-    return counts.withColumn("total_count", F.col("uber_count") + F.col("lyft_count"))
+    return per_business.withColumn("total_count", F.col("uber_count") + F.col("lyft_count"))
+
+
+def route_counts_by_business(trips: DataFrame, zones: DataFrame, businesses: tuple[str, str] = ("Uber", "Lyft")) -> DataFrame:
+    """Trips per zone-to-zone route split by platform (a fixed two-value pivot)."""
+    return route_counts(zone_pair_base(trips, ("business",)), zones, businesses)
+
+
+def top_routes(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` routes with the largest ``total_count``, ties by route, null last."""
+    return counts.orderBy(F.desc("total_count"), F.asc_nulls_last("Route")).limit(k)
 
 
 def top_routes_by_volume(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` routes with the most trips on the two platforms."""
-    return (
-        route_counts_by_business(trips, zones)
-        .orderBy(F.desc("total_count"), F.asc_nulls_last("Route"))
-        .limit(k)
-    )
+    return top_routes(route_counts_by_business(trips, zones), k)
 
 
 def route_profit_and_volume(trips: DataFrame, zones: DataFrame) -> DataFrame:

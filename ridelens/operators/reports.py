@@ -233,6 +233,66 @@ def borough_month_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def period_borough_base(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, and sums and counts of pay and length, per pickup borough and period.
+
+    The period and borough reports of the full report job are derived from
+    this small aggregate, so they share one scan of the trips.
+    """
+    return _pickup_borough(trips, zones).groupBy("Pickup_Borough", "time_of_day").agg(
+        _count().alias("trip_count"),
+        F.sum("driver_total_pay").alias("pay_sum"),
+        F.count("driver_total_pay").alias("pay_n"),
+        F.sum("trip_length").alias("length_sum"),
+        F.count("trip_length").alias("length_n"),
+    )
+
+
+def _period_means(base: DataFrame) -> DataFrame:
+    def mean(total: str, n: str) -> F.Column:
+        return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
+
+    return base.groupBy("time_of_day").agg(
+        mean("pay_sum", "pay_n").alias("pay"), mean("length_sum", "length_n").alias("length")
+    )
+
+
+def avg_pay_from_base(base: DataFrame) -> DataFrame:
+    """:func:`avg_pay_by_period` from a borough-period base."""
+    return (
+        _period_means(base)
+        .select("time_of_day", F.col("pay").alias("average_driver_total_pay"))
+        .orderBy(F.desc_nulls_last("average_driver_total_pay"))
+    )
+
+
+def avg_length_from_base(base: DataFrame) -> DataFrame:
+    """:func:`avg_length_by_period` from a borough-period base."""
+    return (
+        _period_means(base)
+        .select("time_of_day", F.col("length").alias("average_trip_length"))
+        .orderBy(F.desc_nulls_last("average_trip_length"))
+    )
+
+
+def earning_per_mile_from_base(base: DataFrame) -> DataFrame:
+    """:func:`earning_per_mile_by_period` from a borough-period base."""
+    means = _period_means(base.where(F.col("time_of_day").isNotNull()))
+    return means.select("time_of_day", F.try_divide("pay", "length").alias("average_earning_per_mile"))
+
+
+def low_volume_from_base(base: DataFrame, low: int = 0, high: int = 1000) -> DataFrame:
+    """:func:`low_volume_borough_periods` from a borough-period base."""
+    return base.where((F.col("trip_count") > low) & (F.col("trip_count") < high)).select(
+        "Pickup_Borough", "time_of_day", "trip_count"
+    )
+
+
+def period_trips_from_base(base: DataFrame, period: str = "evening") -> DataFrame:
+    """:func:`period_trips_by_borough` from a borough-period base."""
+    return base.where(F.col("time_of_day") == period).select("Pickup_Borough", "time_of_day", "trip_count")
+
+
 AIRPORT_SERVICE_ZONE = "Airports"
 
 

@@ -115,33 +115,49 @@ def rideshare_report_run(
 ) -> DataFrame:
     """The whole trip report job.
 
-    Checks the zone keys, then computes every monthly, period, borough,
-    route and waiting-time report straight from the typed tables (each scan
-    reads only the columns its report needs and zones are broadcast), stores
-    each report under ``<out>/<report>`` and exports the three monthly
-    business reports and the January daily wait as stamped CSV.  Returns one
-    row per report: its name, row count and stored path.
+    Checks the zone keys, then reads the trips five times in all, each scan
+    pruned to the columns it needs: the monthly business report (exported as
+    three stamped CSVs), the January daily wait (exported, and filtered for
+    the days over 300 seconds), a pickup-borough x period aggregate (period
+    means, earning per mile, low-volume pairs, evening trips), a zone-pair x
+    month x platform aggregate (row count, top boroughs per month, top
+    earning borough routes, route counts and top routes), and the row-level
+    Brooklyn to Staten Island trips.  Each report is stored under
+    ``<out>/<report>``.  Returns one row per report and export: its name, row
+    count and path.
     """
     out = out_dir or scratch_path(spark, "report-run")
     stamp = stamp or dt.datetime.now()
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     require_unique_zone_keys(zones)
-    _, exported = export_monthly_reports(spark, tables_dir, f"{out}/exports", stamp)
-    daily_wait = _materialize(reports.daily_avg_wait(trips, 1), f"{out}/daily_avg_wait")
+    # First stage: the four scans of the trips, submitted together.
+    with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
+        monthly = pool.submit(export_monthly_reports, spark, tables_dir, f"{out}/exports", stamp)
+        wait_f = pool.submit(_materialize, reports.daily_avg_wait(trips, 1), f"{out}/daily_avg_wait")
+        period_f = pool.submit(_materialize, reports.period_borough_base(trips, zones), f"{out}/_period_borough_base")
+        pair_f = pool.submit(
+            _materialize, ranking.zone_pair_base(trips, ("Month", "business")), f"{out}/_zone_pair_base"
+        )
+    _, exported = monthly.result()
+    daily_wait, period_base, pair_base = wait_f.result(), period_f.result(), pair_f.result()
     exported["sorted_avg_waiting_time"] = csv_export(daily_wait, f"{out}/exports", "sorted_avg_waiting_time", stamp)
+    counts = ranking.route_counts(pair_base, zones)
     built = {
-        "trip_row_count": reports.trip_row_count(trips, zones),
-        "top_pickup_boroughs": ranking.top_pickup_boroughs(trips, zones, 5),
-        "top_dropoff_boroughs": ranking.top_dropoff_boroughs(trips, zones, 5),
-        "top_earning_routes": ranking.top_earning_routes(trips, zones, 30),
-        "avg_pay_by_period": reports.avg_pay_by_period(trips),
-        "avg_length_by_period": reports.avg_length_by_period(trips),
-        "earning_per_mile_by_period": reports.earning_per_mile_by_period(trips),
-        "days_over_wait_threshold": reports.days_over_wait_threshold(trips, 1, 300),
-        "low_volume_borough_periods": reports.low_volume_borough_periods(trips, zones, 0, 1000),
-        "period_trips_by_borough": reports.period_trips_by_borough(trips, zones, "evening"),
+        "trip_row_count": pair_base.agg(F.sum("trip_count").cast("bigint").alias("row_count")),
+        "top_pickup_boroughs": ranking.top_n_per_month(
+            ranking.borough_month_counts(pair_base, zones, "Pickup"), "Pickup_Borough", 5, F.rank),
+        "top_dropoff_boroughs": ranking.top_n_per_month(
+            ranking.borough_month_counts(pair_base, zones, "Dropoff"), "Dropoff_Borough", 5, F.dense_rank),
+        "top_earning_routes": ranking.earning_routes(pair_base, zones, 30),
+        "route_counts_by_business": counts,
+        "top_routes_by_volume": ranking.top_routes(counts, 10),
+        "avg_pay_by_period": reports.avg_pay_from_base(period_base),
+        "avg_length_by_period": reports.avg_length_from_base(period_base),
+        "earning_per_mile_by_period": reports.earning_per_mile_from_base(period_base),
+        "low_volume_borough_periods": reports.low_volume_from_base(period_base, 0, 1000),
+        "period_trips_by_borough": reports.period_trips_from_base(period_base, "evening"),
+        "days_over_wait_threshold": daily_wait.where(F.col("average_waiting_time") > 300),
         "borough_pair_trips": reports.borough_pair_trips(trips, zones, "Brooklyn", "Staten Island"),
-        "top_routes_by_volume": ranking.top_routes_by_volume(trips, zones, 10),
     }
     paths = {"daily_avg_wait": f"{out}/daily_avg_wait"}
 

@@ -55,3 +55,18 @@ def test_zone_graph_run_writes_its_reports(spark, small_tables_dir, scratch):
     for name in ["triplets", "same_area_connections", "top_pagerank"]:
         assert os.path.isdir(f"{scratch}/graph/{name}")
     assert spark.read.parquet(f"{scratch}/graph/top_pagerank").count() == 5
+
+
+def test_report_run_reports_equal_the_standalone_reports(spark, tables_dir, scratch):
+    from ridelens.plans import reports as report_jobs
+    from tests.oracle import assert_same_rows, rows
+
+    jobs.rideshare_report_run(spark, tables_dir, f"{scratch}/run", "01-02-2024_03-04-05").collect()
+    for name in ["trip_row_count", "top_pickup_boroughs", "top_dropoff_boroughs", "top_earning_routes",
+                 "route_counts_by_business", "top_routes_by_volume", "avg_pay_by_period", "avg_length_by_period",
+                 "earning_per_mile_by_period", "low_volume_borough_periods", "period_trips_by_borough",
+                 "days_over_wait_threshold", "borough_pair_trips", "daily_avg_wait"]:
+        stored = spark.read.parquet(f"{scratch}/run/{name}")
+        alone = getattr(report_jobs, name)(spark, tables_dir)
+        assert stored.columns == alone.columns, name
+        assert_same_rows(rows(stored.toPandas()), rows(alone.toPandas()))
