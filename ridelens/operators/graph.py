@@ -79,15 +79,19 @@ def graph_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def same_area_connections(
-    vertices: DataFrame, edges: DataFrame, attrs: tuple[str, ...] = ("Borough", "service_zone")
+    vertices: DataFrame,
+    edges: DataFrame | None,
+    attrs: tuple[str, ...] = ("Borough", "service_zone"),
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Trips per ordered zone pair whose ends share every attribute in ``attrs``.
 
     Counts trips (edges), not vertices.  A null attribute never matches.
-    Pairs are counted first, then the vertex attributes are joined on.
+    Pairs are counted first (or taken from ``pairs``, a :func:`pair_counts`
+    result), then the vertex attributes are joined on.
     """
     v = broadcast_if_bounded(vertices.where(F.col("id").isNotNull()).select("id", *attrs))
-    pairs = pair_counts(edges, vertices)
+    pairs = pairs if pairs is not None else pair_counts(edges, vertices)
     s = v.select(F.col("id").alias("src"), *[F.col(a).alias(f"s_{a}") for a in attrs])
     d = v.select(F.col("id").alias("dst"), *[F.col(a).alias(f"d_{a}") for a in attrs])
     joined = pairs.join(s, "src").join(d, "dst")
@@ -106,13 +110,13 @@ def same_area_connections(
     )
 
 
-def zone_degree_stats(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def zone_degree_stats(vertices: DataFrame, edges: DataFrame | None, pairs: DataFrame | None = None) -> DataFrame:
     """Outgoing and incoming trips, distinct neighbours and self-loops per zone.
 
     The pair aggregate is expanded once into an outgoing and an incoming view
     (``inline`` of a two-element array) and aggregated per zone in one pass.
     """
-    pairs = pair_counts(edges, vertices)
+    pairs = pairs if pairs is not None else pair_counts(edges, vertices)
     sides = pairs.select(
         F.inline(
             F.array(

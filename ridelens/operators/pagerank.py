@@ -47,9 +47,9 @@ class PageRankDidNotConverge(RuntimeError):
     """The round cap was reached while vertices were still sending."""
 
 
-def weighted_pairs(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def weighted_pairs(edges: DataFrame | None, vertices: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``src, dst, weight``: each pair's share of the source's kept edges."""
-    pairs = pair_counts(edges, vertices)
+    pairs = pairs if pairs is not None else pair_counts(edges, vertices)
     out = pairs.groupBy("src").agg(F.sum("trips").alias("out_trips"))
     return pairs.join(out, "src").select("src", "dst", (F.col("trips") / F.col("out_trips")).alias("weight"))
 
@@ -62,9 +62,13 @@ def pagerank(
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     work_dir: str | None = None,
     rounds_per_store: int = DEFAULT_ROUNDS_PER_STORE,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Vertex columns plus ``pagerank``; raises when ``max_rounds`` is reached.
 
+    ``pairs`` may pass precomputed :func:`ridelens.operators.graph.pair_counts`
+    so a job that already counted the pairs does not scan the edges again.
+
     Each round's vertex state is written as a Parquet table under
     ``work_dir`` (a new folder under the shared checkpoint folder by
     default) and read back, which cuts the lineage.  Whether the next round
@@ -80,7 +84,7 @@ def pagerank(
     small = n_vertices <= DEFAULT_BROADCAST_MAX_ROWS
     hint = F.broadcast if small else (lambda df: df)
 
-    weighted_pairs(edges, vertices).write.mode("overwrite").parquet(f"{root}/weights")
+    weighted_pairs(edges, vertices, pairs).write.mode("overwrite").parquet(f"{root}/weights")
     weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{root}/weights")
     has_out = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     initial = ids.join(hint(has_out), "id", "left").select(

@@ -62,9 +62,11 @@ def top_pagerank_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_graph_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole graph job.
 
-    Writes the triplets, the same-area pair counts and the five top-ranked
-    zones under ``out_dir`` (Parquet; triplets flattened) and returns every
-    zone's PageRank.  Raises when PageRank hits its round cap.
+    Writes the triplets, the zone pair counts, the same-area pair counts and
+    the five top-ranked zones under ``out_dir`` (Parquet; triplets flattened)
+    and returns every zone's PageRank.  The trips are scanned twice: once for
+    the triplets and once for the pair counts that the same-area report and
+    PageRank share.  Raises when PageRank hits its round cap.
     """
     out = out_dir or scratch_path(spark, "zone-graph")
     vertices, edges = _graph(spark, tables_dir)
@@ -73,8 +75,14 @@ def zone_graph_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         *[F.col(f"src.{c}").alias(f"src_{c}") for c in graph.VERTEX_COLUMNS],
         *[F.col(f"dst.{c}").alias(f"dst_{c}") for c in graph.VERTEX_COLUMNS],
     ).write.mode("overwrite").parquet(f"{out}/triplets")
-    graph.same_area_connections(vertices, edges).write.mode("overwrite").parquet(f"{out}/same_area_connections")
-    ranked = pr.pagerank(vertices, edges).select("id", "pagerank")
+    # Trips are counted per zone pair once; same-area counts and PageRank
+    # both start from that table.
+    graph.pair_counts(edges, vertices).write.mode("overwrite").parquet(f"{out}/pair_counts")
+    pairs = spark.read.parquet(f"{out}/pair_counts")
+    graph.same_area_connections(vertices, None, pairs=pairs).write.mode("overwrite").parquet(
+        f"{out}/same_area_connections"
+    )
+    ranked = pr.pagerank(vertices, None, pairs=pairs, work_dir=f"{out}/pagerank_rounds").select("id", "pagerank")
     ranked.write.mode("overwrite").parquet(f"{out}/pagerank")
     stored = spark.read.parquet(f"{out}/pagerank")
     pr.top_pagerank(stored, 5).write.mode("overwrite").parquet(f"{out}/top_pagerank")

@@ -70,3 +70,10 @@ def test_report_run_reports_equal_the_standalone_reports(spark, tables_dir, scra
         alone = getattr(report_jobs, name)(spark, tables_dir)
         assert stored.columns == alone.columns, name
         assert_same_rows(rows(stored.toPandas()), rows(alone.toPandas()))
+
+
+def test_zone_graph_run_ranks_equal_the_standalone_pagerank(spark, small_tables_dir, scratch):
+    ranked = {r.id: r.pagerank for r in graph_jobs.zone_graph_run(spark, small_tables_dir, f"{scratch}/g").collect()}
+    alone = {r.id: r.pagerank for r in graph_jobs.zone_pagerank(spark, small_tables_dir).collect()}
+    assert ranked.keys() == alone.keys()
+    assert all(abs(ranked[k] - alone[k]) < 1e-9 for k in alone)
