@@ -42,8 +42,14 @@ def latest_trip_adjustments(adjustments: DataFrame) -> DataFrame:
 
 
 def unknown_trip_corrections(adjustments: DataFrame, trips: DataFrame) -> DataFrame:
-    """Corrections whose trip id is not in the trip table (set aside, not applied)."""
-    return distinct_corrections(adjustments).join(trips.select("trip_id"), "trip_id", "left_anti")
+    """Corrections whose trip id is not in the trip table (set aside, not applied).
+
+    The trip ids are made distinct first: re-delivered copies collapse inside
+    each task, so a trip with very many copies cannot overload one task of
+    the anti join.
+    """
+    known = trips.select("trip_id").distinct()
+    return distinct_corrections(adjustments).join(known, "trip_id", "left_anti")
 
 
 def apply_corrections(trips: DataFrame, state: DataFrame) -> DataFrame:

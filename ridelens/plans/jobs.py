@@ -7,7 +7,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import ranking, reports, series
@@ -38,10 +38,11 @@ def trip_enrichment_load(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or scratch_path(spark, "enriched-trips")
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     require_unique_zone_keys(zones)
-    with_service_date(enrich_trips(trips, zones)).write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
-    log.info("enriched trip table written to %s with %d rows", out, stored.count())
-    return stored
+    written = Observation("enriched_trips")
+    enriched = with_service_date(enrich_trips(trips, zones)).observe(written, F.count(F.lit(1)).alias("rows"))
+    enriched.write.mode("overwrite").parquet(out)
+    log.info("enriched trip table written to %s with %d rows", out, written.get["rows"])
+    return spark.read.parquet(out)
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
