@@ -159,9 +159,9 @@ def pickup_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_lookup(trips, prepared_zones(zones), "pickup_location", "Pickup")
 
 
-def trip_service_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip with its epoch date replaced by the UTC calendar date."""
-    return with_service_date(read_trips(spark, tables_dir))
+def trip_service_dates(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Every trip with its epoch date replaced by the calendar date in ``tz`` (UTC by default)."""
+    return with_service_date(read_trips(spark, tables_dir), tz=tz)
 
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
