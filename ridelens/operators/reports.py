@@ -315,7 +315,7 @@ def airport_trip_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over the raw tables.
+# Expected-result SQL (DuckDB) for the reports above, over the raw tables.
 MONTH_SQL = f"CAST(month({SERVICE_DATE_SQL}) AS INTEGER)"
 
 MONTHLY_TRIP_COUNTS_SQL = f"""
