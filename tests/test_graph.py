@@ -88,3 +88,17 @@ def test_degree_stats_and_pair_weights(spark):
     assert stats["132"].self_loops == 1 and stats["1"].out_trips == 0
     weights = graph.zone_pair_trip_counts(e, v).groupBy("src").sum("weight").collect()
     assert all(r["sum(weight)"] == pytest.approx(1.0) for r in weights)
+
+
+def test_triplets_match_sql_on_the_sample_tables(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from ridelens.plans import graph as graph_jobs
+    from tests.oracle import assert_matches_sql
+
+    flat = graph_jobs.graph_triplets(spark, tables_dir).select(
+        *[F.col(f"src.{c}").alias(f"src_{c}") for c in graph.VERTEX_COLUMNS],
+        F.col("edge.src").alias("edge_src"), F.col("edge.dst").alias("edge_dst"),
+        *[F.col(f"dst.{c}").alias(f"dst_{c}") for c in graph.VERTEX_COLUMNS],
+    )
+    assert_matches_sql(flat, graph.GRAPH_TRIPLETS_SQL, tables_dir)
