@@ -88,7 +88,7 @@ def running_aggregate(
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/changes", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
-            snapshot = latest_per_key(batch.sparkSession, out_dir, keys)
+            snapshot = latest_per_key(batch.sparkSession, out_dir, keys, upto=batch_id)
             write_batch(snapshot, f"{out_dir}/snapshots", batch_id)
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
@@ -103,16 +103,27 @@ def _partitions(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every key: its row from the latest snapshot or later change."""
+def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Current value of every key: its row from the latest snapshot or a later change.
+
+    With ``upto``, only changes of batches up to ``upto`` and snapshots of
+    earlier batches are read, which is what the compaction of batch ``upto``
+    needs (a replayed batch never reads the snapshot it is rewriting).
+    """
     changes = _partitions(spark, f"{out_dir}/changes")
-    snapshots = _partitions(spark, f"{out_dir}/snapshots")
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+    snapshot_dir = f"{out_dir}/snapshots"
+    snapshots = _partitions(spark, snapshot_dir)
+    last = None
     if snapshots is not None:
+        if upto is not None:
+            snapshots = snapshots.where(F.col(BATCH_COLUMN) < upto)
         # The max over the partition column reads no data columns.
         last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
-        base = snapshots.where(F.col(BATCH_COLUMN) == last)
-        recent = changes.where(F.col(BATCH_COLUMN) > last)
-        combined = base.unionByName(recent)
+    if last is not None:
+        base = spark.read.option("basePath", snapshot_dir).parquet(f"{snapshot_dir}/{BATCH_COLUMN}={last}")
+        combined = base.unionByName(changes.where(F.col(BATCH_COLUMN) > last))
     else:
         combined = changes
     values = [c for c in combined.columns if c not in keys and c != BATCH_COLUMN]

@@ -81,3 +81,16 @@ def test_changelog_compaction_keeps_the_result(spark, small_tables_dir, scratch)
                       f"{scratch}/out", f"{scratch}/ck", compact_every=2)
     assert spark.read.parquet(f"{scratch}/out/snapshots").select("batch_id").distinct().count() >= 2
     _same(latest_per_key(spark, f"{scratch}/out", ["business", "month"]), reports.monthly_trip_counts(trips))
+
+
+def test_compaction_of_a_replayed_batch_rewrites_its_snapshot(spark, scratch):
+    from ridelens.streaming.runner import latest_per_key, write_batch
+
+    out = f"{scratch}/out"
+    rows = [("a", 1), ("b", 2)]
+    write_batch(spark.createDataFrame(rows, "k string, n long"), f"{out}/changes", 0)
+    write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), f"{out}/changes", 1)
+    for _ in range(2):  # the second pass stands for a replay of batch 1
+        write_batch(latest_per_key(spark, out, ["k"], upto=1), f"{out}/snapshots", 1)
+    got = sorted(tuple(r) for r in latest_per_key(spark, out, ["k"]).collect())
+    assert got == [("a", 5), ("b", 2)]
