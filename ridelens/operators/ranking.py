@@ -228,3 +228,46 @@ SELECT Borough, LocationID, Zone, trip_count, CAST(r AS INTEGER) AS rank FROM (
 """
 
 PREVIEW_TRIPS_SQL = "SELECT * FROM rideshare_trips ORDER BY trip_id LIMIT 10"
+
+
+def route_wait_outliers(trips: DataFrame, zones: DataFrame, min_trips: int = 20, ratio: float = 1.25) -> DataFrame:
+    """Zone routes whose mean wait is at least ``ratio`` times their pickup borough's.
+
+    Only routes with at least ``min_trips`` trips with a known wait are
+    judged.  Waits are aggregated per zone route (sums and counts), the
+    borough means come from re-aggregating that small table, and the two
+    meet in a join on the aggregate, never on the trips.
+    """
+    z = prepared_zones(zones)
+    looked = zone_lookup(trips, z, "pickup_location", "Pickup", ("Borough", "Zone"))
+    looked = zone_lookup(looked, z, "dropoff_location", "Dropoff", ("Zone",))
+    per_route = (
+        looked.where(F.col("request_to_pickup").isNotNull())
+        .groupBy("Pickup_Borough", route_label("Pickup_Zone", "Dropoff_Zone").alias("Route"))
+        .agg(_count().alias("trips"), F.sum("request_to_pickup").alias("wait_sum"))
+    )
+    borough = per_route.groupBy("Pickup_Borough").agg(
+        (F.sum("wait_sum") / F.sum("trips")).alias("borough_avg_wait")
+    )
+    judged = per_route.where(F.col("Route").isNotNull() & F.col("Pickup_Borough").isNotNull() & (F.col("trips") >= min_trips))
+    scored = judged.join(borough, "Pickup_Borough").select(
+        "Pickup_Borough", "Route", "trips",
+        (F.col("wait_sum") / F.col("trips")).alias("avg_wait"),
+        "borough_avg_wait",
+    )
+    scored = scored.withColumn("wait_ratio", F.try_divide(F.col("avg_wait"), F.col("borough_avg_wait")))
+    return scored.where(F.col("wait_ratio") >= ratio)
+
+
+ROUTE_WAIT_OUTLIERS_SQL = f"""
+WITH r AS (
+  SELECT Pickup_Borough, Pickup_Zone || ' to ' || Dropoff_Zone AS Route,
+         count(*) AS trips, sum(request_to_pickup) AS wait_sum
+  FROM ({ENRICHED_TRIPS_SQL}) e WHERE request_to_pickup IS NOT NULL GROUP BY ALL
+), b AS (SELECT Pickup_Borough, sum(wait_sum) / sum(trips) AS borough_avg_wait FROM r GROUP BY ALL)
+SELECT r.Pickup_Borough, Route, trips, wait_sum / trips AS avg_wait, borough_avg_wait,
+       CASE WHEN borough_avg_wait <> 0 THEN (wait_sum / trips) / borough_avg_wait END AS wait_ratio
+FROM r JOIN b ON r.Pickup_Borough = b.Pickup_Borough
+WHERE Route IS NOT NULL AND trips >= 20
+  AND CASE WHEN borough_avg_wait <> 0 THEN (wait_sum / trips) / borough_avg_wait END >= 1.25
+"""

@@ -217,3 +217,8 @@ def zone_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def borough_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of slow pickups (wait over 300 s) per pickup borough and month."""
     return reports.borough_service_level(*_tz(spark, tables_dir), seconds=300)
+
+
+def route_wait_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone routes with at least 20 timed trips whose mean wait is 1.25x their borough's."""
+    return ranking.route_wait_outliers(*_tz(spark, tables_dir), min_trips=20, ratio=1.25)

@@ -183,3 +183,14 @@ def test_enrichment_keeps_rows_and_columns_whatever_the_partitioning(spark, tabl
     assert a.drop("Pickup_Borough", "Pickup_Zone", "Pickup_service_zone", "Dropoff_Borough", "Dropoff_Zone",
                   "Dropoff_service_zone").exceptAll(trips).count() == 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_route_wait_outliers_compare_with_the_borough(spark):
+    slow = [{"pickup_location": "7", "dropoff_location": "48", "request_to_pickup": 600.0}] * 3
+    normal = [{"pickup_location": "2", "dropoff_location": "48", "request_to_pickup": 200.0}] * 9
+    few = [{"pickup_location": "7", "dropoff_location": "2", "request_to_pickup": 900.0}]
+    unknown = [{"pickup_location": "7", "dropoff_location": "999", "request_to_pickup": 200.0}] * 5
+    t = fx.trips(spark, slow + normal + few + unknown + [{"pickup_location": "2", "request_to_pickup": None}])
+    got = ranking.route_wait_outliers(t, fx.standard_zones(spark), min_trips=3, ratio=1.25).collect()
+    assert [(r.Route, r.trips, r.avg_wait) for r in got] == [("Astoria to Clinton East", 3, 600.0)]
+    assert math.isclose(got[0].borough_avg_wait, (1800 + 1800 + 900 + 1000) / 18)
