@@ -234,9 +234,9 @@ def route_wait_outliers(trips: DataFrame, zones: DataFrame, min_trips: int = 20,
     """Zone routes whose mean wait is at least ``ratio`` times their pickup borough's.
 
     Only routes with at least ``min_trips`` trips with a known wait are
-    judged.  Waits are aggregated per zone route (sums and counts), the
-    borough means come from re-aggregating that small table, and the two
-    meet in a join on the aggregate, never on the trips.
+    judged.  Waits are aggregated per zone route (sums and counts) and the
+    borough means are window sums over that small aggregate, so the trips
+    are scanned once.
     """
     z = prepared_zones(zones)
     looked = zone_lookup(trips, z, "pickup_location", "Pickup", ("Borough", "Zone"))
@@ -246,11 +246,14 @@ def route_wait_outliers(trips: DataFrame, zones: DataFrame, min_trips: int = 20,
         .groupBy("Pickup_Borough", route_label("Pickup_Zone", "Dropoff_Zone").alias("Route"))
         .agg(_count().alias("trips"), F.sum("request_to_pickup").alias("wait_sum"))
     )
-    borough = per_route.groupBy("Pickup_Borough").agg(
-        (F.sum("wait_sum") / F.sum("trips")).alias("borough_avg_wait")
+    in_borough = Window.partitionBy("Pickup_Borough")
+    with_borough = per_route.withColumn(
+        "borough_avg_wait", F.sum("wait_sum").over(in_borough) / F.sum("trips").over(in_borough)
     )
-    judged = per_route.where(F.col("Route").isNotNull() & F.col("Pickup_Borough").isNotNull() & (F.col("trips") >= min_trips))
-    scored = judged.join(borough, "Pickup_Borough").select(
+    judged = with_borough.where(
+        F.col("Route").isNotNull() & F.col("Pickup_Borough").isNotNull() & (F.col("trips") >= min_trips)
+    )
+    scored = judged.select(
         "Pickup_Borough", "Route", "trips",
         (F.col("wait_sum") / F.col("trips")).alias("avg_wait"),
         "borough_avg_wait",

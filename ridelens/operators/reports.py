@@ -95,23 +95,20 @@ def monthly_business_kpis(trips: DataFrame) -> DataFrame:
 def monthly_trip_growth(trips: DataFrame) -> DataFrame:
     """Month-over-month change in trips per business.
 
-    The previous month is matched by value (``month - 1``), not by position,
-    so a month without rows gives a null previous count.  The self-join runs
-    on the small aggregate; business matches null-safely.
+    The previous month is matched by value (``month - 1``), not by position:
+    ``lag`` over the small per-business aggregate gives the previous month
+    that has rows, and it counts only when it is the calendar month before,
+    so a month without rows gives a null previous count.  The trips are
+    scanned once.
     """
+    from pyspark.sql import Window
+
     counts = monthly_trip_counts(trips)
-    prev = counts.select(
-        F.col("business").alias("prev_business"),
-        (F.col("month") + 1).alias("prev_month_next"),
-        F.col("trip_count").alias("prev_trip_count"),
-    )
-    joined = counts.join(
-        prev,
-        counts["business"].eqNullSafe(prev["prev_business"]) & (counts["month"] == prev["prev_month_next"]),
-        "left",
-    )
+    by_month = Window.partitionBy("business").orderBy("month")
+    prev_month, prev_count = F.lag("month").over(by_month), F.lag("trip_count").over(by_month)
+    with_prev = counts.withColumn("prev_trip_count", F.when(prev_month == F.col("month") - 1, prev_count))
     growth = (F.col("trip_count") - F.col("prev_trip_count")) / F.col("prev_trip_count")
-    return joined.select("business", "month", "trip_count", "prev_trip_count", growth.alias("growth"))
+    return with_prev.select("business", "month", "trip_count", "prev_trip_count", growth.alias("growth"))
 
 
 def avg_pay_by_period(trips: DataFrame) -> DataFrame:
