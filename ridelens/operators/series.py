@@ -39,3 +39,28 @@ SELECT CAST(month(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS I
        count(*) AS trip_count
 FROM rideshare_trips WHERE business = 'Lyft' GROUP BY 1
 """
+
+_MONTHLY_REPORT_SQL = """
+SELECT business, CAST(month(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS INTEGER) AS month,
+       count(*) AS trip_count, sum(rideshare_profit) AS total_profit, sum(driver_total_pay) AS total_earnings
+FROM rideshare_trips GROUP BY ALL
+"""
+
+
+def _cents(col: str) -> str:
+    # Round the value's shortest decimal text to cents, halves away from zero.
+    return f"CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+
+BUSINESS_MONTH_SERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT business, month, '{m}' AS measure, business || '-' || CAST(month AS VARCHAR) AS label, "
+    f"{_cents(m)} AS value FROM ({_MONTHLY_REPORT_SQL}) r"
+    for m in ("trip_count", "total_profit", "total_earnings")
+)
+
+TRIP_COUNT_EXPORT_LINES_SQL = f"""
+SELECT business, CAST(month AS VARCHAR) AS month, CAST(trip_count AS VARCHAR) AS trip_count
+FROM ({_MONTHLY_REPORT_SQL}) r
+"""
+
+TRIP_COUNT_READBACK_SQL = f"SELECT business, month, trip_count FROM ({_MONTHLY_REPORT_SQL}) r"
