@@ -140,3 +140,35 @@ def pagerank(
 def top_pagerank(ranked: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-ranked vertices, ties by id ascending."""
     return ranked.select("id", "pagerank").orderBy(F.desc("pagerank"), F.asc("id")).limit(k)
+
+
+# Expected-result SQL (DuckDB): the same recurrence as a recursive CTE.
+_PAGERANK_ROUNDS_SQL = """
+WITH RECURSIVE
+e AS (SELECT pickup_location AS src, dropoff_location AS dst FROM rideshare_trips
+      WHERE pickup_location IN (SELECT LocationID FROM taxi_zones)
+        AND dropoff_location IN (SELECT LocationID FROM taxi_zones)),
+p AS (SELECT src, dst, count(*) AS n FROM e GROUP BY ALL),
+w AS (SELECT src, dst, n / sum(n) OVER (PARTITION BY src) AS weight FROM p),
+pr(iter, id, rank, delta) AS (
+  SELECT 0, LocationID, 0.17::DOUBLE, 0.17::DOUBLE FROM taxi_zones
+  UNION ALL
+  SELECT s.iter + 1, s.id, s.rank + coalesce(0.83 * m.recv, 0), coalesce(0.83 * m.recv, 0)
+  FROM pr s LEFT JOIN (
+    SELECT w.dst, sum(x.delta * w.weight) AS recv FROM pr x JOIN w ON x.id = w.src
+    WHERE x.delta > 0.01 GROUP BY w.dst
+  ) m ON m.dst = s.id
+  WHERE s.iter < 200 AND EXISTS (SELECT 1 FROM pr y JOIN w ON y.id = w.src WHERE y.delta > 0.01)
+),
+last AS (SELECT * FROM pr WHERE iter = (SELECT max(iter) FROM pr)),
+ranked AS (SELECT id, rank * (SELECT count(*) FROM last) / (SELECT sum(rank) FROM last) AS pagerank FROM last)
+"""
+
+ZONE_PAGERANK_SQL = _PAGERANK_ROUNDS_SQL + """
+SELECT z.LocationID AS id, z.Borough, z.Zone, z.service_zone, r.pagerank
+FROM taxi_zones z LEFT JOIN ranked r ON r.id = z.LocationID
+"""
+
+VERTEX_PAGERANK_SQL = _PAGERANK_ROUNDS_SQL + "SELECT id, pagerank FROM ranked"
+
+TOP_PAGERANK_ZONES_SQL = _PAGERANK_ROUNDS_SQL + "SELECT id, pagerank FROM ranked ORDER BY pagerank DESC, id LIMIT 5"
