@@ -52,12 +52,22 @@ def export_name(name: str, stamp: dt.datetime | str | None = None) -> str:
 
 
 def csv_export(
-    df: DataFrame, base_uri: str, name: str, stamp: dt.datetime | str | None = None, single_file: bool = False
+    df: DataFrame,
+    base_uri: str,
+    name: str,
+    stamp: dt.datetime | str | None = None,
+    single_file: bool = False,
+    options: dict[str, str] | None = None,
 ) -> str:
-    """Write ``df`` as headered CSV (no index column); return the folder written."""
+    """Write ``df`` as headered CSV (no index column); return the folder written.
+
+    ``options`` are extra writer options, such as the store settings of
+    :meth:`ridelens.sources.object_store.ObjectStoreConfig.reader_options`
+    when ``base_uri`` is in an object store.
+    """
     path = f"{base_uri.rstrip('/')}/{export_name(name, stamp)}"
     out = df.coalesce(1) if single_file else df
-    out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
+    out.write.options(**WRITE_OPTIONS).options(**(options or {})).mode("errorifexists").csv(path)
     return path
 
 
