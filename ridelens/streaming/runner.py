@@ -10,9 +10,15 @@ from pyspark.sql.types import StructType
 from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+# Files read per micro-batch.  A large backlog is then processed as several
+# bounded batches (the availableNow trigger honours this limit) rather than
+# as one batch holding everything.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
-def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """A stream of the Parquet files arriving in ``landing_dir``, fixed schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -20,15 +26,21 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_f
     return reader.parquet(landing_dir)
 
 
-def trip_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     return file_stream(spark, landing_dir, TRIP_SCHEMA, max_files_per_trigger)
 
 
-def adjustment_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def adjustment_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     return file_stream(spark, landing_dir, ADJUSTMENT_SCHEMA, max_files_per_trigger)
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     return file_stream(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
 
 
