@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import approx, models, ranking, reports
-from ridelens.operators.enrich import enrich_trips, with_service_date, zone_lookup, prepared_zones, zone_key_check as _zone_key_check
+from ridelens.operators.enrich import enrich_trips, prepared_zones, with_service_date, zone_lookup
+from ridelens.operators.enrich import zone_key_check as _zone_key_check
 from ridelens.operators.series import series_for_business as _series_for_business
 from ridelens.sources.tables import read_trips, read_zones
 
