@@ -14,9 +14,12 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that may be broadcast to every task.  The zone
-# table has a few hundred rows; anything over this bound is joined by shuffle.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup table (rows) that may be broadcast to every executor.  The
+# zone table has a few hundred rows; at about a hundred bytes per row this
+# bound keeps a broadcast in the tens of megabytes.  Anything larger is joined
+# by shuffle (adaptive execution can still broadcast it when its measured size
+# allows).
+DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
