@@ -49,3 +49,14 @@ def test_graph_work_runs_on_pair_counts(spark, tables_dir):
     vertices, edges = graph.graph_vertices(read_zones(spark, tables_dir)), graph.graph_edges(read_trips(spark, tables_dir))
     plan = _plan(graph.same_area_connections(vertices, edges))
     assert "partial_count" in plan and "BroadcastHashJoin" in plan
+
+
+def test_lookup_over_the_bound_is_not_hinted_and_gives_the_same_rows(spark, tables_dir):
+    from ridelens.session import broadcast_if_bounded
+
+    zones = read_zones(spark, tables_dir)
+    assert "broadcast" not in broadcast_if_bounded(zones, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in broadcast_if_bounded(zones, max_rows=1000)._jdf.queryExecution().analyzed().toString().lower()
+    trips = read_trips(spark, tables_dir)
+    key = trips.join(broadcast_if_bounded(zones, max_rows=10), trips["pickup_location"] == zones["LocationID"], "left")
+    assert key.count() == trips.count()
