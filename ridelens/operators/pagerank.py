@@ -15,10 +15,11 @@ The graph is collapsed once to weighted ``(src, dst)`` pairs (the only pass
 over trips), which is stored in the shared checkpoint folder.  Vertex state
 stays a distributed DataFrame; each round joins the active vertices to the
 pairs and meets the resulting messages with the current state in one
-``groupBy(id)``, and is stored there too, so the lineage never grows with the number of rounds and a lost
-executor only recomputes one round.  Only scalars reach the driver: the
-vertex count, how many vertices will send next round, and the rank total
-used for scaling.
+``groupBy(id)``.  Every two rounds the state is stored in the checkpoint
+folder too, so the lineage never grows with the number of rounds and a lost
+executor only recomputes the rounds since the last stored table.  Only
+scalars reach the driver: the vertex count, how many vertices will send next,
+and the rank total used for scaling.
 """
 
 from __future__ import annotations
