@@ -89,3 +89,10 @@ def test_monthly_report_float32_narrowing(spark):
     exact = reports.monthly_profit(t).collect()[0].total_profit
     narrow = reports.monthly_profit(t, float32=True).collect()[0].total_profit
     assert exact == 313005121.0 and narrow != exact
+
+
+def test_report_read_back_infers_numeric_types_without_a_schema(spark, scratch):
+    report = spark.createDataFrame([("Uber", 1, 2.5), ("Lyft", 2, -1.25)], "business string, month int, total_profit double")
+    path = csv_export(report, scratch, "profits_by_business_month", "01-01-2024_00-00-00")
+    types = dict(report_csv_scan(spark, path).dtypes)
+    assert types == {"business": "string", "month": "int", "total_profit": "double"}
