@@ -26,7 +26,11 @@ def _winner(field: str) -> F.Column:
 
 
 def distinct_corrections(adjustments: DataFrame) -> DataFrame:
-    """One row per ``adjustment_id`` (re-delivered copies removed)."""
+    """One row per ``adjustment_id`` (re-delivered copies removed).
+
+    The correction table guarantees that ``adjustment_id`` is never null and
+    that rows sharing one are exact copies, so the id alone identifies a row.
+    """
     return adjustments.dropDuplicates(["adjustment_id"])
 
 

@@ -16,7 +16,7 @@ from ridelens.functions.dates import month_of_service, service_date
 from ridelens.functions.routes import route_label
 from ridelens.operators import corrections, quality
 from ridelens.operators.enrich import enrich_trips, prepared_zones, with_service_date, zone_lookup
-from ridelens.sources.schemas import ADJUSTMENT_SCHEMA
+from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA
 from ridelens.streaming.runner import (
     adjustment_stream,
     latest_per_key,
@@ -51,21 +51,21 @@ def incremental_trip_ingest(
 def streaming_monthly_trip_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running trips per business and month of year."""
     stream = trip_stream(spark, landing_dir).withColumn("month", month_of_service("date"))
-    running_aggregate(stream, ["business", "month"], [_count().alias("trip_count")], out_dir, checkpoint_dir)
-    return latest_per_key(spark, out_dir, ["business", "month"])
+    schema = running_aggregate(stream, ["business", "month"], [_count().alias("trip_count")], out_dir, checkpoint_dir)
+    return latest_per_key(spark, out_dir, ["business", "month"], schema=schema)
 
 
 def streaming_daily_wait(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running trips and mean wait per service date; late rows update their own date."""
     stream = trip_stream(spark, landing_dir).withColumn("service_date", service_date("date"))
-    running_aggregate(
+    schema = running_aggregate(
         stream,
         ["service_date"],
         [_count().alias("trip_count"), F.avg("request_to_pickup").alias("avg_wait")],
         out_dir,
         checkpoint_dir,
     )
-    return latest_per_key(spark, out_dir, ["service_date"])
+    return latest_per_key(spark, out_dir, ["service_date"], schema=schema)
 
 
 def streaming_route_counts(
@@ -76,7 +76,7 @@ def streaming_route_counts(
     stream = zone_lookup(trip_stream(spark, landing_dir), z, "pickup_location", "Pickup", ("Zone",))
     stream = zone_lookup(stream, z, "dropoff_location", "Dropoff", ("Zone",))
     stream = stream.withColumn("Route", route_label("Pickup_Zone", "Dropoff_Zone"))
-    running_aggregate(
+    schema = running_aggregate(
         stream,
         ["Route"],
         [F.count_if(F.col("business") == "Uber").alias("uber_count"),
@@ -84,7 +84,7 @@ def streaming_route_counts(
         out_dir,
         checkpoint_dir,
     )
-    latest = latest_per_key(spark, out_dir, ["Route"])
+    latest = latest_per_key(spark, out_dir, ["Route"], schema=schema)
     return latest.withColumn("total_count", F.col("uber_count") + F.col("lyft_count"))
 
 
@@ -93,10 +93,10 @@ def streaming_borough_period_counts(
 ) -> DataFrame:
     """Running trips per pickup borough and time-of-day period."""
     stream = zone_lookup(trip_stream(spark, landing_dir), prepared_zones(zones), "pickup_location", "Pickup", ("Borough",))
-    running_aggregate(
+    schema = running_aggregate(
         stream, ["Pickup_Borough", "time_of_day"], [_count().alias("trip_count")], out_dir, checkpoint_dir
     )
-    return latest_per_key(spark, out_dir, ["Pickup_Borough", "time_of_day"])
+    return latest_per_key(spark, out_dir, ["Pickup_Borough", "time_of_day"], schema=schema)
 
 
 def streaming_line_validation(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -113,15 +113,24 @@ def streaming_line_validation(spark: SparkSession, landing_dir: str, out_dir: st
         checked.write.mode("overwrite").partitionBy("reject_reason").parquet(f"{checked_dir}/batch_id={batch_id}")
 
     run_until_caught_up(line_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint_dir)
-    stored = spark.read.option("basePath", checked_dir).parquet(f"{checked_dir}/batch_id=*")
+    stored = _checked_lines(spark, checked_dir)
     return stored.where(F.col("reject_reason").isNull()).select("line_id", "file_name", "line_no", "value")
 
 
+def _checked_lines(spark: SparkSession, checked_dir: str) -> DataFrame:
+    """Every validated line so far; empty (same columns) before the first batch."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.option("basePath", checked_dir).parquet(f"{checked_dir}/batch_id=*")
+    except AnalysisException:
+        empty = spark.createDataFrame([], LINE_SCHEMA)
+        return empty.withColumn("reject_reason", F.lit(None).cast("string")).withColumn("batch_id", F.lit(0))
+
+
 def streaming_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines (with their reason) written by :func:`streaming_line_validation`."""
-    checked_dir = f"{out_dir}/checked"
-    stored = spark.read.option("basePath", checked_dir).parquet(f"{checked_dir}/batch_id=*")
-    return stored.where(F.col("reject_reason").isNotNull())
+    return _checked_lines(spark, f"{out_dir}/checked").where(F.col("reject_reason").isNotNull())
 
 
 def streaming_adjustment_upsert(

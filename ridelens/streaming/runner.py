@@ -84,7 +84,7 @@ def running_aggregate(
     out_dir: str,
     checkpoint_dir: str,
     compact_every: int = COMPACT_EVERY,
-) -> None:
+) -> StructType:
     """Maintain running aggregates per key across restarts.
 
     The aggregation state lives in the checkpoint's state store.  In update
@@ -94,6 +94,7 @@ def running_aggregate(
     current table is also written to ``<out>/snapshots/batch_id=<n>``.
     :func:`latest_per_key` reads the current table.  No watermark is set, so
     rows arriving late, whatever their date, still update their own group.
+    Returns the schema of the aggregated rows.
     """
     agg = stream.groupBy(*keys).agg(*aggregates)
 
@@ -104,6 +105,7 @@ def running_aggregate(
             write_batch(snapshot, f"{out_dir}/snapshots", batch_id)
 
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    return agg.schema
 
 
 def _partitions(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -115,14 +117,25 @@ def _partitions(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], upto: int | None = None) -> DataFrame:
+def latest_per_key(
+    spark: SparkSession,
+    out_dir: str,
+    keys: list[str],
+    upto: int | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Current value of every key: its row from the latest snapshot or a later change.
 
     With ``upto``, only changes of batches up to ``upto`` and snapshots of
     earlier batches are read, which is what the compaction of batch ``upto``
-    needs (a replayed batch never reads the snapshot it is rewriting).
+    needs (a replayed batch never reads the snapshot it is rewriting).  Before
+    any batch has been written the result is empty, with ``schema``.
     """
     changes = _partitions(spark, f"{out_dir}/changes")
+    if changes is None:
+        if schema is None:
+            raise ValueError(f"no batch written under {out_dir} and no schema given")
+        return spark.createDataFrame([], schema)
     if upto is not None:
         changes = changes.where(F.col(BATCH_COLUMN) <= upto)
     snapshot_dir = f"{out_dir}/snapshots"

@@ -94,3 +94,15 @@ def test_compaction_of_a_replayed_batch_rewrites_its_snapshot(spark, scratch):
         write_batch(latest_per_key(spark, out, ["k"], upto=1), f"{out}/snapshots", 1)
     got = sorted(tuple(r) for r in latest_per_key(spark, out, ["k"]).collect())
     assert got == [("a", 5), ("b", 2)]
+
+
+def test_jobs_on_an_empty_landing_folder_return_empty_tables(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/land/wave-0")
+    land = f"{scratch}/land/*"
+    counts = jobs.streaming_monthly_trip_counts(spark, land, f"{scratch}/o1", f"{scratch}/c1")
+    assert counts.count() == 0 and counts.columns == ["business", "month", "trip_count"]
+    lines = jobs.streaming_line_validation(spark, land, f"{scratch}/o2", f"{scratch}/c2")
+    assert lines.count() == 0 and lines.columns == ["line_id", "file_name", "line_no", "value"]
+    assert jobs.streaming_quarantine(spark, f"{scratch}/o2").count() == 0
