@@ -38,9 +38,11 @@ def top_n_per_month(counts: DataFrame, borough: str, n: int, rank_fn) -> DataFra
 def zone_pair_base(trips: DataFrame, keys: tuple[str, ...] = ("Month", "business")) -> DataFrame:
     """Trips and summed driver pay per (pickup key, dropoff key, *keys).
 
-    Route and borough reports are derived from this aggregate, so zone names
-    are joined onto at most one row per key combination instead of one row
-    per trip, and several reports can share one scan of the trips.
+    The full report job derives all its route and borough rankings from this
+    one aggregate, so they share a single scan of the trips and zone names
+    are joined onto one row per key combination instead of one per trip.  A
+    single ranking on its own is cheaper straight from the trips (fewer
+    groups per task), which is what the standalone operators do.
     ``keys`` may hold ``Month`` and ``business``.
     """
     group = [F.col("pickup_location"), F.col("dropoff_location")]
@@ -57,16 +59,27 @@ def borough_month_counts(base: DataFrame, zones: DataFrame, end: str) -> DataFra
     return looked.groupBy(borough, "Month").agg(F.sum("trip_count").alias("trip_count"))
 
 
+def trip_borough_month_counts(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
+    """``(<end>_Borough, Month, trip_count)`` straight from trips.
+
+    The broadcast lookup runs inside each scan task and the counts are
+    pre-aggregated there, so each task sends at most one row per borough and
+    month to the shuffle.
+    """
+    key = "pickup_location" if end == "Pickup" else "dropoff_location"
+    borough = f"{end}_Borough"
+    looked = zone_lookup(trips, prepared_zones(zones), key, end, ("Borough",))
+    return looked.groupBy(borough, month_of_service("date").alias("Month")).agg(_count().alias("trip_count"))
+
+
 def top_pickup_boroughs(trips: DataFrame, zones: DataFrame, n: int = 5) -> DataFrame:
     """Most frequent pickup boroughs per month; ties share a rank and ranks skip."""
-    counts = borough_month_counts(zone_pair_base(trips, ("Month",)), zones, "Pickup")
-    return top_n_per_month(counts, "Pickup_Borough", n, F.rank)
+    return top_n_per_month(trip_borough_month_counts(trips, zones, "Pickup"), "Pickup_Borough", n, F.rank)
 
 
 def top_dropoff_boroughs(trips: DataFrame, zones: DataFrame, n: int = 5) -> DataFrame:
     """Most frequent dropoff boroughs per month; dense ranks, so ties never skip."""
-    counts = borough_month_counts(zone_pair_base(trips, ("Month",)), zones, "Dropoff")
-    return top_n_per_month(counts, "Dropoff_Borough", n, F.dense_rank)
+    return top_n_per_month(trip_borough_month_counts(trips, zones, "Dropoff"), "Dropoff_Borough", n, F.dense_rank)
 
 
 def _routes(trips: DataFrame, zones: DataFrame, level: str) -> DataFrame:
@@ -93,7 +106,13 @@ def top_earning_routes(trips: DataFrame, zones: DataFrame, k: int = 30) -> DataF
     The output column keeps the historical name ``total_profit`` although it
     sums ``driver_total_pay``.  Ties break on the route, nulls last.
     """
-    return earning_routes(zone_pair_base(trips, ()), zones, k)
+    return (
+        _routes(trips, zones, "Borough")
+        .groupBy("Route")
+        .agg(F.sum("driver_total_pay").alias("total_profit"))
+        .orderBy(F.desc_nulls_last("total_profit"), F.asc_nulls_last("Route"))
+        .limit(k)
+    )
 
 
 def route_counts(base: DataFrame, zones: DataFrame, businesses: tuple[str, str] = ("Uber", "Lyft")) -> DataFrame:
@@ -111,8 +130,17 @@ def route_counts(base: DataFrame, zones: DataFrame, businesses: tuple[str, str]
 
 
 def route_counts_by_business(trips: DataFrame, zones: DataFrame, businesses: tuple[str, str] = ("Uber", "Lyft")) -> DataFrame:
-    """Trips per zone-to-zone route split by platform (a fixed two-value pivot)."""
-    return route_counts(zone_pair_base(trips, ("business",)), zones, businesses)
+    """Trips per zone-to-zone route split by platform, as a one-pass fixed pivot."""
+    first, second = businesses
+    counts = (
+        _routes(trips, zones, "Zone")
+        .groupBy("Route")
+        .agg(
+            F.count_if(F.col("business") == first).alias("uber_count"),
+            F.count_if(F.col("business") == second).alias("lyft_count"),
+        )
+    )
+    return counts.withColumn("total_count", F.col("uber_count") + F.col("lyft_count"))
 
 
 def top_routes(counts: DataFrame, k: int = 10) -> DataFrame:
