@@ -29,20 +29,32 @@ MONTHLY_EXPORTS = {
 }
 
 
-def trip_enrichment_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def trip_enrichment_load(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, partition_by_date: bool = False
+) -> DataFrame:
     """Load, check zone keys, enrich, convert the date and write the enriched table.
 
     Fails before writing anything when a zone key repeats.  Returns the
-    written table; its row count is logged.
+    written table (columns in their usual order); its row count is logged.
+
+    ``partition_by_date=True`` writes one folder per service date so readers
+    filtering on dates skip the rest.  The rows are first redistributed with
+    the ``rebalance`` hint, which lets adaptive execution split a very busy
+    day across several tasks and merge quiet ones, so the write produces
+    neither a straggler nor thousands of tiny files.
     """
     out = out_dir or scratch_path(spark, "enriched-trips")
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     require_unique_zone_keys(zones)
     written = Observation("enriched_trips")
     enriched = with_service_date(enrich_trips(trips, zones)).observe(written, F.count(F.lit(1)).alias("rows"))
-    enriched.write.mode("overwrite").parquet(out)
+    columns = enriched.columns
+    if partition_by_date:
+        enriched.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(out)
+    else:
+        enriched.write.mode("overwrite").parquet(out)
     log.info("enriched trip table written to %s with %d rows", out, written.get["rows"])
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select(columns)
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:

@@ -77,3 +77,15 @@ def test_zone_graph_run_ranks_equal_the_standalone_pagerank(spark, small_tables_
     alone = {r.id: r.pagerank for r in graph_jobs.zone_pagerank(spark, small_tables_dir).collect()}
     assert ranked.keys() == alone.keys()
     assert all(abs(ranked[k] - alone[k]) < 1e-9 for k in alone)
+
+
+def test_enrichment_load_partitioned_by_date_keeps_rows_and_prunes(spark, small_tables_dir, scratch):
+    flat = jobs.trip_enrichment_load(spark, small_tables_dir, f"{scratch}/flat")
+    parted = jobs.trip_enrichment_load(spark, small_tables_dir, f"{scratch}/parted", partition_by_date=True)
+    assert parted.columns == flat.columns
+    assert parted.count() == flat.count()
+    assert dict(parted.dtypes)["date"] == "date"
+    one_day = parted.where(F.col("date") == F.lit("2023-01-01").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert one_day.count() == flat.where(F.col("date") == F.lit("2023-01-01").cast("date")).count()
