@@ -5,8 +5,9 @@
         s3a://bucket/rideshare --out s3a://bucket/reports/top_pickup_boroughs
 
 The session comes from the environment (``spark-submit`` settings or a local
-default).  With ``--out`` the result is written as Parquet; otherwise the
-first rows are printed.
+default).  With ``--out`` the result is written as Parquet (jobs that write
+several outputs write them all under ``--out``); otherwise the first rows
+are printed.
 """
 
 from __future__ import annotations
@@ -39,7 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ridelens-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_dir)
+    job = registry[args.job]
+    if args.out and "out_dir" in inspect.signature(job).parameters:
+        # Jobs that write their own outputs write them straight to --out.
+        job(spark, args.tables_dir, out_dir=args.out)
+        return
+    result = job(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -13,3 +13,10 @@ def test_every_plan_job_is_available():
 def test_cli_writes_the_result(spark, small_tables_dir, scratch):
     main(["monthly_trip_counts", small_tables_dir, "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").columns == ["business", "month", "trip_count"]
+
+
+def test_cli_passes_the_output_folder_to_writing_jobs(spark, small_tables_dir, scratch):
+    import os
+
+    main(["raw_line_validation_run", small_tables_dir, "--out", f"{scratch}/lines"])
+    assert {"checked", "quarantine", "file_summary"} <= set(os.listdir(f"{scratch}/lines"))
