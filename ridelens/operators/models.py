@@ -135,7 +135,7 @@ WAIT_FACTORS = ("pickup_zone", "time_of_day", "weekday", "business")
 # 150 s around their mean while zone, period, weekday and platform move the
 # mean by about 10 s, so the noise-to-signal variance ratio is in the hundreds.
 DEFAULT_SHRINKAGE = 400.0
-DEFAULT_SWEEPS = 1
+DEFAULT_SWEEPS = 2
 
 
 def wait_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -154,24 +154,34 @@ def wait_time_model(
 
     Each sweep replaces every factor's effect by the shrunken mean residual
     of its levels, ``sum(residual) / (n + shrinkage)``; null levels form
-    their own level.  Training rows have a non-negative wait.  Returns the
-    global mean and one small ``(level, effect)`` frame per factor.
+    their own level.  Training rows have a non-negative wait.
+
+    All rows in one cell (one combination of factor levels) share their
+    effects, so the fit needs only each cell's row count and wait sum.  One
+    pass over the trips builds that cell table, whose size is bounded by the
+    numbers of levels rather than by the data; every sweep then runs on it.
+    Returns the global mean and one small ``(level, effect)`` frame per factor.
     """
     checkpoint_root(features.sparkSession)
-    train = features.where(F.col("request_to_pickup") >= 0)
-    mean = train.agg(F.avg("request_to_pickup")).first()[0] or 0.0
+    cells = (
+        features.where(F.col("request_to_pickup") >= 0)
+        .groupBy(*WAIT_FACTORS)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("request_to_pickup").alias("wait_sum"))
+        .checkpoint()
+    )
+    totals = cells.agg(F.sum("n").alias("n"), F.sum("wait_sum").alias("s")).first()
+    mean = totals["s"] / totals["n"] if totals["n"] else 0.0
     effects: dict[str, DataFrame] = {}
     for _ in range(sweeps):
         for f in WAIT_FACTORS:
             others = [g for g in WAIT_FACTORS if g != f and g in effects]
-            scored = _add_effects(train, {g: effects[g] for g in others})
-            resid = F.col("request_to_pickup") - F.lit(mean) - scored_sum(others)
-            eff = (
+            scored = _add_effects(cells, {g: effects[g] for g in others})
+            resid = F.col("wait_sum") - F.col("n") * (F.lit(mean) + scored_sum(others))
+            effects[f] = (
                 scored.groupBy(F.col(f).alias("level"))
-                .agg((F.sum(resid) / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("effect"))
+                .agg((F.sum(resid) / (F.sum("n") + F.lit(shrinkage))).alias("effect"))
                 .checkpoint()
             )
-            effects[f] = eff
     return mean, effects
 
 
