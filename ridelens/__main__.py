@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     result = job(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

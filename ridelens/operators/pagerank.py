@@ -85,7 +85,7 @@ def pagerank(
     small = n_vertices <= DEFAULT_BROADCAST_MAX_ROWS
     hint = F.broadcast if small else (lambda df: df)
 
-    weighted_pairs(edges, vertices, pairs).write.mode("overwrite").parquet(f"{root}/weights")
+    weighted_pairs(edges, vertices, pairs).write.mode("errorifexists").parquet(f"{root}/weights")
     weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{root}/weights")
     has_out = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     initial = ids.join(hint(has_out), "id", "left").select(
@@ -99,7 +99,7 @@ def pagerank(
         sending = Observation(f"pagerank_senders_{uuid.uuid4().hex}")
         observed = df.observe(sending, F.count_if((F.col("delta") > tol) & F.col("has_out")).alias("n"))
         path = f"{root}/state-{round_no}"
-        observed.write.mode("overwrite").parquet(path)
+        observed.write.mode("errorifexists").parquet(path)
         return spark.read.schema(STATE_SCHEMA).parquet(path), sending.get["n"]
 
     def step(state: DataFrame) -> DataFrame:

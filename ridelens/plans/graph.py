@@ -74,17 +74,17 @@ def zone_graph_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     triplets.select(
         *[F.col(f"src.{c}").alias(f"src_{c}") for c in graph.VERTEX_COLUMNS],
         *[F.col(f"dst.{c}").alias(f"dst_{c}") for c in graph.VERTEX_COLUMNS],
-    ).write.mode("overwrite").parquet(f"{out}/triplets")
+    ).write.mode("errorifexists").parquet(f"{out}/triplets")
     # Trips are counted per zone pair once; same-area counts and PageRank
     # both start from that table.
-    graph.pair_counts(edges, vertices).write.mode("overwrite").parquet(f"{out}/pair_counts")
+    graph.pair_counts(edges, vertices).write.mode("errorifexists").parquet(f"{out}/pair_counts")
     pairs = spark.read.parquet(f"{out}/pair_counts")
-    graph.same_area_connections(vertices, None, pairs=pairs).write.mode("overwrite").parquet(
+    graph.same_area_connections(vertices, None, pairs=pairs).write.mode("errorifexists").parquet(
         f"{out}/same_area_connections"
     )
     ranked = pr.pagerank(vertices, None, pairs=pairs, work_dir=f"{out}/pagerank_rounds").select("id", "pagerank")
-    ranked.write.mode("overwrite").parquet(f"{out}/pagerank")
+    ranked.write.mode("errorifexists").parquet(f"{out}/pagerank")
     stored = spark.read.parquet(f"{out}/pagerank")
-    pr.top_pagerank(stored, 5).write.mode("overwrite").parquet(f"{out}/top_pagerank")
+    pr.top_pagerank(stored, 5).write.mode("errorifexists").parquet(f"{out}/top_pagerank")
     log.info("zone graph reports written under %s", out)
     return stored

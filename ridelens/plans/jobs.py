@@ -50,15 +50,15 @@ def trip_enrichment_load(
     enriched = with_service_date(enrich_trips(trips, zones)).observe(written, F.count(F.lit(1)).alias("rows"))
     columns = enriched.columns
     if partition_by_date:
-        enriched.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(out)
+        enriched.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(out)
     else:
-        enriched.write.mode("overwrite").parquet(out)
+        enriched.write.mode("errorifexists").parquet(out)
     log.info("enriched trip table written to %s with %d rows", out, written.get["rows"])
     return spark.read.parquet(out).select(columns)
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -176,7 +176,7 @@ def rideshare_report_run(
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
 
     # The reports are independent: submit their jobs together so the cluster
     # runs the small ones side by side instead of one after another.
