@@ -34,18 +34,29 @@ def _count() -> F.Column:
 
 
 def incremental_trip_ingest(
-    spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    zones: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    partition_by_date: bool = False,
 ) -> DataFrame:
     """Enrich arriving trip files with zones and append them to the enriched table.
 
     A stream-static broadcast join attaches the zone attributes; the file
     sink's commit log makes every batch land exactly once, even when a batch
     is replayed after a failure.  Readers of ``out_dir`` see committed files
-    only.
+    only.  ``partition_by_date=True`` writes one folder per service date, as
+    the batch load can; each micro-batch then adds a file to every date it
+    holds, so it suits landing files that each cover few dates.
     """
     enriched = with_service_date(enrich_trips(trip_stream(spark, landing_dir), zones))
-    run_until_caught_up(enriched.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    columns = enriched.columns
+    writer = enriched.writeStream.format("parquet").option("path", out_dir).outputMode("append")
+    if partition_by_date:
+        writer = writer.partitionBy("date")
+    run_until_caught_up(writer, checkpoint_dir)
+    return spark.read.parquet(out_dir).select(columns)
 
 
 def streaming_monthly_trip_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:

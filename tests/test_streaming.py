@@ -106,3 +106,13 @@ def test_jobs_on_an_empty_landing_folder_return_empty_tables(spark, scratch):
     lines = jobs.streaming_line_validation(spark, land, f"{scratch}/o2", f"{scratch}/c2")
     assert lines.count() == 0 and lines.columns == ["line_id", "file_name", "line_no", "value"]
     assert jobs.streaming_quarantine(spark, f"{scratch}/o2").count() == 0
+
+
+def test_ingest_partitioned_by_date_keeps_rows_and_columns(spark, small_tables_dir, scratch):
+    trips, zones = read_trips(spark, small_tables_dir), read_zones(spark, small_tables_dir)
+    _land(trips, f"{scratch}/land", F.lit(0), [0])
+    flat = jobs.incremental_trip_ingest(spark, f"{scratch}/land/*", zones, f"{scratch}/flat", f"{scratch}/c1")
+    parted = jobs.incremental_trip_ingest(spark, f"{scratch}/land/*", zones, f"{scratch}/parted", f"{scratch}/c2",
+                                          partition_by_date=True)
+    assert parted.columns == flat.columns and parted.count() == flat.count() == trips.count()
+    assert dict(parted.dtypes)["date"] == "date"
