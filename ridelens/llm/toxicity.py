@@ -26,7 +26,7 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 #: Log-probabilities of the channel: a letter written as a sign, written again, followed by a gap;
 #: and of reading white space, or a sign that resembles a letter, as a gap between words.
-AS_SIGN, AGAIN, GAP, BREAK, SIGN_BREAK = -1.0, -3.0, -0.5, -2.0, -6.0
+AS_SIGN, AGAIN, GAP, BREAK, SIGN_BREAK = -1.0, -5.0, -0.5, -2.0, -6.0
 
 FIT_DOCS = 12_000
 FEATURES = 2000
