@@ -14,7 +14,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ BLOCK = 512
 MAGIC = b"TOKDAC01"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Encoded pieces that a worker remembers; then it starts afresh.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_200_000
 
 
 def pack_tokens(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -84,16 +84,31 @@ class TokenFile:
         return values
 
 
+class KnownPieces(dict):
+    """Ids by piece; a piece not met before is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        bare, after_break = piece[0] == PieceEncoder.BARE, piece[0] == "\n"
+        ids = self[piece] = self.encode(piece[1:] if bare else piece if after_break else " " + piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts as the tokenizer does, remembering the pieces it has met.
 
-    A byte-level BPE tokenizer never joins characters across a single space
-    between two words, so there a text can be cut and each distinct piece
-    encoded once.  Texts holding an added token, and other kinds of tokenizer,
-    are encoded whole.
+    A byte-level BPE tokenizer never joins characters across a single space or
+    line break between two words, so there a text can be cut and each distinct
+    piece encoded once.  Texts holding an added token, and other kinds of
+    tokenizer, are encoded whole.
     """
 
     CUT = re.compile(r"(?<=\S)(?= \S)")
+    #: Marks a piece that stands without a space before it.
+    BARE = "\0"
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
@@ -103,24 +118,31 @@ class PieceEncoder:
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
                          and not rules.get("normalizer") and rules["model"]["type"] == "BPE")
-        self.added = [t["content"] for t in rules["added_tokens"]]
+        self.whole = (self.BARE, *(t["content"] for t in rules["added_tokens"]))
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownPieces(self._encode)
+
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _pieces(self, text: str) -> list[str]:
+        """Words, those after a line break with it; the first, and pieces with other white space, are marked as bare."""
+        if text.count(" ") + text.count("\n") == len(text.split()) - 1:  # no white space but single spaces and line breaks between words
+            pieces = text.replace("\n", " \n").split(" ")
+            pieces[0] = self.BARE + pieces[0]
+            return pieces
+        return [self.BARE + p for p in self.CUT.split(text)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
-            if not self.by_piece or any(a in text for a in self.added):
-                yield self._encode([text])[0]
+            if not self.by_piece or any(a in text for a in self.whole):
+                yield self._encode(text)
                 continue
-            pieces = self.CUT.split(text)
+            pieces = self._pieces(text)
             if len(self.known) > KNOWN_PIECES:
                 self.known.clear()
-            if new := list({p for p in pieces if p not in self.known}):
-                self.known.update(zip(new, self._encode(new), strict=True))
             yield b"".join(map(self.known.__getitem__, pieces))
 
 

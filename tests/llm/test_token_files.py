@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from ridelens.llm import token_files
 
-TEXTS = ["a  b\n c", " lead and trail ", "tab\t x \n\n y", "end<|endoftext|> of <|endoftext|>", "é  ü  z", "don't  stop ,now 12 345", "\x1c x\x1c y", "", "x" * 5000, "word " * 3000]
+TEXTS = ["a  b\n c", " lead and trail ", "tab\t x \n\n y", "end<|endoftext|> of <|endoftext|>", "é  ü  z", "don't  stop ,now 12 345", "\x1c x\x1c y", "one\ntwo three\nfour", "\nfirst", "last\n", "nul \0x \0", "a\u2003b c", "", "x" * 5000, "word " * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def tokenizer_path():
 
 
 def test_ids_of_whole_texts(spark, scratch, tokenizer_path):
-    docs = [(10 - i, t) for i, t in enumerate(TEXTS)] + [(50, None)]
+    docs = [(30 - i, t) for i, t in enumerate(TEXTS)] + [(50, None)]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, start int").repartition(3)
     got = token_files.read_tokens(token_files.write_tokens(frame, scratch, tokenizer_path), scratch).collect()
     plain, expected, start = Tokenizer.from_file(tokenizer_path), [], 0
