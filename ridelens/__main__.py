@@ -41,9 +41,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ridelens-{args.job}").getOrCreate()
     job = registry[args.job]
-    if args.out and "out_dir" in inspect.signature(job).parameters:
-        # Jobs that write their own outputs write them straight to --out.
-        job(spark, args.tables_dir, out_dir=args.out)
+    own = {"out_dir", "base"} & set(inspect.signature(job).parameters)
+    if args.out and own:
+        # Jobs that write their own outputs or exports write them straight to --out.
+        job(spark, args.tables_dir, **{own.pop(): args.out})
         return
     result = job(spark, args.tables_dir)
     if args.out:

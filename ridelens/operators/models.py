@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import service_date, weekday_iso
 from ridelens.operators.enrich import prepared_zones, zone_lookup
-from ridelens.session import checkpoint_root
+from ridelens.session import broadcast_if_bounded, checkpoint_root
 
 # ---------------------------------------------------------------- pay model
 
@@ -60,8 +60,9 @@ def driver_pay_model(trips: DataFrame, businesses: tuple[str, ...] = ("Uber", "L
 # ---------------------------------------------------------- demand forecast
 
 DEFAULT_HORIZON_DAYS = 14
-DEFAULT_LEVEL_DAYS = 28
-DEFAULT_SEASON_DAYS = 56
+# Days after which a day's weight has halved, for the level and for the weekday pattern.
+LEVEL_HALF_LIFE = 14.0
+SEASON_HALF_LIFE = 42.0
 
 
 def daily_borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -78,54 +79,48 @@ def daily_demand_forecast(
     trips: DataFrame,
     zones: DataFrame,
     horizon_days: int = DEFAULT_HORIZON_DAYS,
-    level_days: int = DEFAULT_LEVEL_DAYS,
-    season_days: int = DEFAULT_SEASON_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE,
+    season_half_life: float = SEASON_HALF_LIFE,
     as_of: dt.date | None = None,
 ) -> DataFrame:
     """Forecast daily trips per pickup borough for ``horizon_days`` after ``as_of``.
 
     ``as_of`` defaults to the last service date in the data.  The forecast is
-    ``level x weekday factor``: the level is the borough's mean daily trips
-    over the last ``level_days``; the factor is the weekday's mean over the
-    last ``season_days`` divided by the overall mean of that window.  Days
-    without trips count as zero.
+    ``level x weekday factor``, both from the whole history up to ``as_of``:
+    the level is the borough's mean daily trips, the factor the weekday's mean
+    over the overall mean.  Older days weigh less, by half per half-life, so a
+    sparse early season barely counts.  Days without trips count as zero, and
+    every borough that ever had a pickup gets a forecast.
     """
-    counts = daily_borough_counts(trips, zones)
-    if as_of is None:
-        as_of = counts.agg(F.max("service_date")).first()[0]
-    if as_of is None:
+    checkpoint_root(trips.sparkSession)
+    counts = daily_borough_counts(trips, zones).checkpoint()
+    end_date = as_of or counts.agg(F.max("service_date")).first()[0]
+    known = counts.where(F.col("service_date") <= F.lit(end_date).cast("date"))
+    first = known.agg(F.min("service_date")).first()[0]
+    if first is None:
         return counts.sparkSession.createDataFrame(
             [], "Pickup_Borough string, forecast_date date, weekday int, forecast_trips double"
         )
-    end = F.lit(as_of).cast("date")
-    start = F.date_sub(end, season_days - 1)
-    window_counts = counts.where((F.col("service_date") >= start) & (F.col("service_date") <= end))
-    # Calendar of every (borough, day) in the seasonal window, zero-filled.
-    boroughs = window_counts.select("Pickup_Borough").distinct()
-    calendar = boroughs.select(
-        "Pickup_Borough", F.explode(F.sequence(start, end)).alias("service_date")
+    ages = [(end_date - dt.timedelta(days=i), i) for i in range((end_date - first).days + 1)]
+    level_days = sum(0.5 ** (i / level_half_life) for _, i in ages)
+    season = {k: sum(0.5 ** (i / season_half_life) for day, i in ages if day.isoweekday() == k) for k in range(1, 8)}
+    end = F.lit(end_date).cast("date")
+    age = F.date_diff(end, "service_date")
+    recent = F.pow(F.lit(0.5), age / season_half_life) * F.col("trips")
+    of_weekday = F.array(*(F.sum(F.when(weekday_iso(F.col("service_date")) == k, recent).otherwise(0.0)) for k in season))
+    stats = known.groupBy("Pickup_Borough").agg(
+        (F.sum(F.pow(F.lit(0.5), age / level_half_life) * F.col("trips")) / level_days).alias("level"),
+        (F.sum(recent) / sum(season.values())).alias("season_mean"),
+        of_weekday.alias("of_weekday"),
     )
-    filled = calendar.join(window_counts, ["Pickup_Borough", "service_date"], "left").select(
-        "Pickup_Borough", "service_date", F.coalesce(F.col("trips"), F.lit(0)).alias("trips")
-    )
-    recent = F.col("service_date") > F.date_sub(end, level_days)
-    stats = filled.groupBy("Pickup_Borough").agg(
-        F.avg(F.when(recent, F.col("trips"))).alias("level"),
-        F.avg("trips").alias("season_mean"),
-    )
-    weekday = filled.groupBy("Pickup_Borough", weekday_iso(F.col("service_date")).alias("weekday")).agg(
-        F.avg("trips").alias("weekday_mean")
-    )
-    horizon = boroughs.select(
-        "Pickup_Borough",
-        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("forecast_date"),
+    horizon = stats.withColumn(
+        "forecast_date", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days)))
     ).withColumn("weekday", weekday_iso(F.col("forecast_date")))
-    factor = F.coalesce(F.try_divide(F.col("weekday_mean"), F.col("season_mean")), F.lit(1.0))
-    return (
-        horizon.join(stats, "Pickup_Borough")
-        .join(weekday, ["Pickup_Borough", "weekday"], "left")
-        .select("Pickup_Borough", "forecast_date", "weekday", (F.col("level") * factor).alias("forecast_trips"))
-    )
+    # A weekday that the history has not reached yet has no pattern of its own.
+    days = F.array(*(F.lit(season[k] or None).cast("double") for k in season))
+    weekday_mean = F.try_divide(F.col("of_weekday")[F.col("weekday") - 1], days[F.col("weekday") - 1])
+    factor = F.coalesce(F.try_divide(weekday_mean, F.col("season_mean")), F.lit(1.0))
+    return horizon.select("Pickup_Borough", "forecast_date", "weekday", (F.col("level") * factor).alias("forecast_trips"))
 
 
 # --------------------------------------------------------------- wait model
@@ -195,7 +190,7 @@ def scored_sum(factors: list[str]) -> F.Column:
 def _add_effects(df: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
     out = df
     for f, eff in effects.items():
-        e = eff.select(F.col("level").alias(f"__lvl_{f}"), F.col("effect").alias(f"__eff_{f}"))
+        e = broadcast_if_bounded(eff).select(F.col("level").alias(f"__lvl_{f}"), F.col("effect").alias(f"__eff_{f}"))
         out = out.join(e, out[f].eqNullSafe(e[f"__lvl_{f}"]), "left").drop(f"__lvl_{f}")
     return out
 

@@ -261,8 +261,8 @@ PREVIEW_TRIPS_SQL = "SELECT * FROM rideshare_trips ORDER BY trip_id LIMIT 10"
 def route_wait_outliers(trips: DataFrame, zones: DataFrame, min_trips: int = 20, ratio: float = 1.25) -> DataFrame:
     """Zone routes whose mean wait is at least ``ratio`` times their pickup borough's.
 
-    Only routes with at least ``min_trips`` trips with a known wait are
-    judged.  Waits are aggregated per zone route (sums and counts) and the
+    Only routes with at least ``min_trips`` trips with a known wait, which is
+    0 or more, are judged.  Waits are aggregated per zone route (sums and counts) and the
     borough means are window sums over that small aggregate, so the trips
     are scanned once.
     """
@@ -270,7 +270,7 @@ def route_wait_outliers(trips: DataFrame, zones: DataFrame, min_trips: int = 20,
     looked = zone_lookup(trips, z, "pickup_location", "Pickup", ("Borough", "Zone"))
     looked = zone_lookup(looked, z, "dropoff_location", "Dropoff", ("Zone",))
     per_route = (
-        looked.where(F.col("request_to_pickup").isNotNull())
+        looked.where(F.col("request_to_pickup") >= 0)
         .groupBy("Pickup_Borough", route_label("Pickup_Zone", "Dropoff_Zone").alias("Route"))
         .agg(_count().alias("trips"), F.sum("request_to_pickup").alias("wait_sum"))
     )
@@ -294,7 +294,7 @@ ROUTE_WAIT_OUTLIERS_SQL = f"""
 WITH r AS (
   SELECT Pickup_Borough, Pickup_Zone || ' to ' || Dropoff_Zone AS Route,
          count(*) AS trips, sum(request_to_pickup) AS wait_sum
-  FROM ({ENRICHED_TRIPS_SQL}) e WHERE request_to_pickup IS NOT NULL GROUP BY ALL
+  FROM ({ENRICHED_TRIPS_SQL}) e WHERE request_to_pickup >= 0 GROUP BY ALL
 ), b AS (SELECT Pickup_Borough, sum(wait_sum) / sum(trips) AS borough_avg_wait FROM r GROUP BY ALL)
 SELECT r.Pickup_Borough, Route, trips, wait_sum / trips AS avg_wait, borough_avg_wait,
        CASE WHEN borough_avg_wait <> 0 THEN (wait_sum / trips) / borough_avg_wait END AS wait_ratio

@@ -493,8 +493,9 @@ FROM ends WHERE LocationID IN (SELECT LocationID FROM taxi_zones) GROUP BY ALL
 
 def borough_service_level(trips: DataFrame, zones: DataFrame, seconds: float = 300) -> DataFrame:
     """Per pickup borough and month: trips, trips with a known wait, and the
-    share of those whose wait exceeds ``seconds`` (a service-level report)."""
-    wait = F.col("request_to_pickup")
+    share of those whose wait exceeds ``seconds`` (a service-level report).
+    A negative wait stands for an unknown one."""
+    wait = F.when(F.col("request_to_pickup") >= 0, F.col("request_to_pickup"))
     agg = (
         _with_month(_pickup_borough(trips, zones))
         .groupBy("Pickup_Borough", "month")
@@ -509,9 +510,9 @@ def borough_service_level(trips: DataFrame, zones: DataFrame, seconds: float = 3
 
 BOROUGH_SERVICE_LEVEL_SQL = f"""
 SELECT Pickup_Borough, {MONTH_SQL} AS month, count(*) AS trip_count,
-       count(request_to_pickup) AS waited_trips,
+       count(*) FILTER (WHERE request_to_pickup >= 0) AS waited_trips,
        count(*) FILTER (WHERE request_to_pickup > 300) AS slow_pickups,
-       CASE WHEN count(request_to_pickup) > 0
-            THEN (count(*) FILTER (WHERE request_to_pickup > 300)) / count(request_to_pickup) END AS slow_share
+       CASE WHEN count(*) FILTER (WHERE request_to_pickup >= 0) > 0
+            THEN (count(*) FILTER (WHERE request_to_pickup > 300)) / (count(*) FILTER (WHERE request_to_pickup >= 0)) END AS slow_share
 FROM ({ENRICHED_TRIPS_SQL}) e GROUP BY ALL
 """

@@ -26,12 +26,14 @@ def trip_adjustment_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = out_dir or scratch_path(spark, "trip-upsert")
     trips, adjustments = read_trips(spark, tables_dir), read_adjustments(spark, tables_dir)
-    corrections.unknown_trip_corrections(adjustments, trips).write.mode("errorifexists").parquet(
+    corrections.trip_adjustment_upsert(trips, adjustments).write.mode("errorifexists").parquet(f"{out}/trips")
+    merged = spark.read.parquet(f"{out}/trips")
+    # The merged table has every trip once, so its key column alone tells the unknown ones.
+    corrections.unknown_trip_corrections(adjustments, merged).write.mode("errorifexists").parquet(
         f"{out}/unknown_trip_corrections"
     )
-    corrections.trip_adjustment_upsert(trips, adjustments).write.mode("errorifexists").parquet(f"{out}/trips")
     log.info("corrected trip table written under %s", out)
-    return spark.read.parquet(f"{out}/trips")
+    return merged
 
 
 def corrected_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:

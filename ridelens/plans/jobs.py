@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import ranking, reports, series
 from ridelens.operators.enrich import enrich_trips, require_unique_zone_keys, with_service_date
+from ridelens.plans.graph import zone_graph_run
 from ridelens.session import scratch_path
+from ridelens.sources.csv_files import read_csv_text, type_by_name
+from ridelens.sources.object_store import ObjectStoreConfig, load_tables
 from ridelens.sources.reports import REPORT_SCHEMAS, csv_export, report_csv_scan, report_csv_text
 from ridelens.sources.tables import read_trips, read_zones
 
@@ -63,17 +66,19 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_monthly_reports(
-    spark: SparkSession, tables_dir: str, base: str, stamp: dt.datetime | str | None = None
+    spark: SparkSession, tables_dir: str, base: str, stamp: dt.datetime | str | None = None,
+    options: dict[str, str] | None = None,
 ) -> tuple[DataFrame, dict[str, str]]:
     """Compute the monthly business report once and export its three measures.
 
+    ``options`` are the store's settings if ``base`` is in an object store.
     Returns the combined report and the folder of each export.
     """
     stamp = stamp or dt.datetime.now()
-    combined = _materialize(reports.monthly_business_report(read_trips(spark, tables_dir)), f"{base}/_monthly_report")
+    combined = _materialize(reports.monthly_business_report(read_trips(spark, tables_dir)), scratch_path(spark, "monthly-report"))
     with ThreadPoolExecutor(max_workers=len(MONTHLY_EXPORTS)) as pool:
         futures = {
-            name: pool.submit(csv_export, combined.select("business", "month", measure), base, name, stamp)
+            name: pool.submit(csv_export, combined.select("business", "month", measure), base, name, stamp, options=options)
             for name, measure in MONTHLY_EXPORTS.items()
         }
     return combined, {name: f.result() for name, f in futures.items()}
@@ -124,7 +129,8 @@ def report_chart_series_run(
 
 
 def rideshare_report_run(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: dt.datetime | str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: dt.datetime | str | None = None,
+    export_base: str | None = None, export_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The whole trip report job.
 
@@ -136,16 +142,17 @@ def rideshare_report_run(
     month x platform aggregate (row count, top boroughs per month, top
     earning borough routes, route counts and top routes), and the row-level
     Brooklyn to Staten Island trips.  Each report is stored under
-    ``<out>/<report>``.  Returns one row per report and export: its name, row
+    ``<out>/<report>``; exports go to ``export_base``, by default
+    ``<out>/exports``, with ``export_options`` as the store's settings.  Returns one row per report and export: its name, row
     count and path.
     """
     out = out_dir or scratch_path(spark, "report-run")
-    stamp = stamp or dt.datetime.now()
+    stamp, exports = stamp or dt.datetime.now(), export_base or f"{out}/exports"
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     require_unique_zone_keys(zones)
     # First stage: the four scans of the trips, submitted together.
     with ThreadPoolExecutor(max_workers=REPORT_CONCURRENCY) as pool:
-        monthly = pool.submit(export_monthly_reports, spark, tables_dir, f"{out}/exports", stamp)
+        monthly = pool.submit(export_monthly_reports, spark, tables_dir, exports, stamp, export_options)
         wait_f = pool.submit(_materialize, reports.daily_avg_wait(trips, 1), f"{out}/daily_avg_wait")
         period_f = pool.submit(_materialize, reports.period_borough_base(trips, zones), f"{out}/_period_borough_base")
         pair_f = pool.submit(
@@ -153,7 +160,8 @@ def rideshare_report_run(
         )
     _, exported = monthly.result()
     daily_wait, period_base, pair_base = wait_f.result(), period_f.result(), pair_f.result()
-    exported["sorted_avg_waiting_time"] = csv_export(daily_wait, f"{out}/exports", "sorted_avg_waiting_time", stamp)
+    exported["sorted_avg_waiting_time"] = csv_export(
+        daily_wait, exports, "sorted_avg_waiting_time", stamp, options=export_options)
     counts = ranking.route_counts(pair_base, zones)
     built = {
         "trip_row_count": pair_base.agg(F.sum("trip_count").cast("bigint").alias("row_count")),
@@ -188,8 +196,35 @@ def rideshare_report_run(
         paths[f"export:{name}"] = path
     summaries = []
     for name, path in paths.items():
-        reader = spark.read.option("header", True).csv(path) if name.startswith("export:") else spark.read.parquet(path)
+        reader = spark.read.options(**(export_options or {})).option("header", True).csv(path) if name.startswith("export:") else spark.read.parquet(path)
         summaries.append(reader.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
     log.info("report run written under %s", out)
     return reduce(DataFrame.unionByName, summaries)
+
+
+def object_store_report_run(
+    spark: SparkSession, config: ObjectStoreConfig, trips_key: str, zones_key: str, reports_key: str = "reports",
+    stamp: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Run the report and graph jobs on CSV objects of a store and export the reports to it.
+
+    The four exports go under ``reports_key`` of the output bucket, or of the data
+    bucket if none is set, each in a folder of its own per ``stamp``.  Returns
+    them read back, one row per report line: report, business, month, day, value.
+    """
+    tables, options = load_tables(spark, config, trips_key, zones_key), config.reader_options()
+    base = config.uri(reports_key, config.output_bucket)
+    summary = rideshare_report_run(spark, tables, stamp=stamp, export_base=base, export_options=options)
+    zone_graph_run(spark, tables)
+    lines = []
+    for row in summary.where("report like 'export:%'").collect():
+        name = row.report.removeprefix("export:")
+        schema = REPORT_SCHEMAS[name]
+        report = type_by_name(read_csv_text(spark, row.path, options), schema)
+        keys = {f.name: F.col(f.name) for f in schema.fields[:-1]}
+        lines.append(report.select(
+            F.lit(name).alias("report"),
+            *(keys.get(k, F.lit(None)).cast(t).alias(k) for k, t in (("business", "string"), ("month", "int"), ("day", "int"))),
+            F.col(schema.fields[-1].name).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, lines)

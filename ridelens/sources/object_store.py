@@ -14,16 +14,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.session import scratch_path
 from ridelens.sources.csv_files import read_csv_text, type_by_name
 from ridelens.sources.schemas import TRIP_SCHEMA, ZONE_SCHEMA
+from ridelens.sources.tables import TRIPS, ZONES, table_path
 
-# Environment variables naming the store, as the trip job has always read them.
+# Environment variables naming the store.
 ENV_ENDPOINT = "S3_ENDPOINT_URL"
-ENV_PORT = "BUCKET_PORT"
+ENV_PORT = "S3_PORT"
 ENV_ACCESS_KEY = "AWS_ACCESS_KEY_ID"
 ENV_SECRET_KEY = "AWS_SECRET_ACCESS_KEY"
-ENV_DATA_BUCKET = "DATA_REPOSITORY_BUCKET"
-ENV_OUTPUT_BUCKET = "BUCKET_NAME"
+ENV_DATA_BUCKET = "TRIP_DATA_BUCKET"
+ENV_OUTPUT_BUCKET = "REPORT_BUCKET"
 ENV_SSL = "S3_SSL_ENABLED"
 
 
@@ -66,7 +68,7 @@ class ObjectStoreConfig:
 def config_from_env(environ: Mapping[str, str] | None = None, scheme: str = "s3a") -> ObjectStoreConfig:
     """Build the store configuration from environment variables.
 
-    The endpoint is ``S3_ENDPOINT_URL`` joined with ``BUCKET_PORT`` when one is
+    The endpoint is ``S3_ENDPOINT_URL`` joined with ``S3_PORT`` when one is
     given; TLS stays on unless ``S3_SSL_ENABLED`` is ``false``.
     """
     env = os.environ if environ is None else environ
@@ -99,3 +101,16 @@ def load_trips_and_zones(
         object_store_scan(spark, config, trips_key, TRIP_SCHEMA),
         object_store_scan(spark, config, zones_key, ZONE_SCHEMA),
     )
+
+
+def load_tables(spark: SparkSession, config: ObjectStoreConfig, trips_key: str, zones_key: str) -> str:
+    """Load trips and zones from CSV objects into a new folder of input tables.
+
+    Any job can then run on the returned folder.  The CSV text is parsed once,
+    however many reports read the tables.
+    """
+    folder = scratch_path(spark, "store-tables")
+    trips, zones = load_trips_and_zones(spark, config, trips_key, zones_key)
+    trips.write.parquet(table_path(folder, TRIPS))
+    zones.write.parquet(table_path(folder, ZONES))
+    return folder

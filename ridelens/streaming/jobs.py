@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelens.functions.dates import month_of_service, service_date
 from ridelens.functions.routes import route_label
 from ridelens.operators import corrections, quality
-from ridelens.operators.enrich import enrich_trips, prepared_zones, with_service_date, zone_lookup
+from ridelens.operators.enrich import enrich_trips, prepared_zones, require_unique_zone_keys, with_service_date, zone_lookup
 from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA
 from ridelens.streaming.runner import (
     adjustment_stream,
@@ -48,15 +49,17 @@ def incremental_trip_ingest(
     is replayed after a failure.  Readers of ``out_dir`` see committed files
     only.  ``partition_by_date=True`` writes one folder per service date, as
     the batch load can; each micro-batch then adds a file to every date it
-    holds, so it suits landing files that each cover few dates.
+    holds, so it suits landing files that each cover few dates.  Nothing is
+    written if a zone key repeats.
     """
+    require_unique_zone_keys(zones)
     enriched = with_service_date(enrich_trips(trip_stream(spark, landing_dir), zones))
     columns = enriched.columns
     writer = enriched.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     if partition_by_date:
         writer = writer.partitionBy("date")
     run_until_caught_up(writer, checkpoint_dir)
-    return spark.read.parquet(out_dir).select(columns)
+    return spark.read.schema(enriched.schema).parquet(out_dir).select(columns)
 
 
 def streaming_monthly_trip_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -83,6 +86,7 @@ def streaming_route_counts(
     spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Running zone-route counts per platform from a stream joined to the zone table."""
+    require_unique_zone_keys(zones)
     z = prepared_zones(zones)
     stream = zone_lookup(trip_stream(spark, landing_dir), z, "pickup_location", "Pickup", ("Zone",))
     stream = zone_lookup(stream, z, "dropoff_location", "Dropoff", ("Zone",))
@@ -103,6 +107,7 @@ def streaming_borough_period_counts(
     spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> DataFrame:
     """Running trips per pickup borough and time-of-day period."""
+    require_unique_zone_keys(zones)
     stream = zone_lookup(trip_stream(spark, landing_dir), prepared_zones(zones), "pickup_location", "Pickup", ("Borough",))
     schema = running_aggregate(
         stream, ["Pickup_Borough", "time_of_day"], [_count().alias("trip_count")], out_dir, checkpoint_dir
@@ -130,13 +135,7 @@ def streaming_line_validation(spark: SparkSession, landing_dir: str, out_dir: st
 
 def _checked_lines(spark: SparkSession, checked_dir: str) -> DataFrame:
     """Every validated line so far; empty (same columns) before the first batch."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.option("basePath", checked_dir).parquet(f"{checked_dir}/batch_id=*")
-    except AnalysisException:
-        empty = spark.createDataFrame([], LINE_SCHEMA)
-        return empty.withColumn("reject_reason", F.lit(None).cast("string")).withColumn("batch_id", F.lit(0))
+    return read_batches(spark, checked_dir, StructType([*LINE_SCHEMA.fields, StructField("reject_reason", StringType())]))
 
 
 def streaming_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

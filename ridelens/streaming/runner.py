@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,14 +62,20 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_partition(out_dir, batch_id))
 
 
+def written_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All written batch partitions with ``batch_id``, or None before the first; unreadable ones are an error."""
+    try:
+        return spark.read.option("basePath", folder).parquet(f"{folder}/{BATCH_COLUMN}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """All written batch partitions with ``batch_id``; empty (same schema) when none exist."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/{BATCH_COLUMN}=*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
+    found = written_batches(spark, out_dir)
+    return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long")) if found is None else found
 
 
 # Every COMPACT_EVERY micro-batches the current table is written as a
@@ -108,15 +115,6 @@ def running_aggregate(
     return agg.schema
 
 
-def _partitions(spark: SparkSession, folder: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.option("basePath", folder).parquet(f"{folder}/{BATCH_COLUMN}=*")
-    except AnalysisException:
-        return None
-
-
 def latest_per_key(
     spark: SparkSession,
     out_dir: str,
@@ -131,7 +129,7 @@ def latest_per_key(
     needs (a replayed batch never reads the snapshot it is rewriting).  Before
     any batch has been written the result is empty, with ``schema``.
     """
-    changes = _partitions(spark, f"{out_dir}/changes")
+    changes = written_batches(spark, f"{out_dir}/changes")
     if changes is None:
         if schema is None:
             raise ValueError(f"no batch written under {out_dir} and no schema given")
@@ -139,7 +137,7 @@ def latest_per_key(
     if upto is not None:
         changes = changes.where(F.col(BATCH_COLUMN) <= upto)
     snapshot_dir = f"{out_dir}/snapshots"
-    snapshots = _partitions(spark, snapshot_dir)
+    snapshots = written_batches(spark, snapshot_dir)
     last = None
     if snapshots is not None:
         if upto is not None:

@@ -54,19 +54,29 @@ def test_typed_scan_binds_by_header_name_and_nulls_bad_values(spark, scratch):
     assert as_text.columns == TRIP_SCHEMA.fieldNames() and dict(as_text.dtypes)["trip_id"] == "string"
 
 
-def test_mixed_header_orders_fail_instead_of_shifting(spark, scratch):
-    a = spark.createDataFrame([("1", "x")], "trip_id string, business string")
+def test_files_with_other_header_orders_load_together(spark, scratch):
+    a = spark.createDataFrame([("1", "x", "p")], "trip_id string, business string, time_of_day string")
     b = spark.createDataFrame([("y", "2")], "business string, trip_id string")
-    a.write.options(**WRITE_OPTIONS).csv(f"{scratch}/mixed/a")
-    b.write.options(**WRITE_OPTIONS).csv(f"{scratch}/mixed/b")
-    with pytest.raises(Exception):
-        csv_files.read_csv_text(spark, f"{scratch}/mixed/*").collect()
+    a.write.options(**WRITE_OPTIONS).csv(f"{scratch}/mixed/a b")
+    b.write.options(**WRITE_OPTIONS, compression="gzip").csv(f"{scratch}/mixed/b")
+    got = csv_files.read_csv_text(spark, f"{scratch}/mixed/*").select("trip_id", "business", "time_of_day")
+    assert sorted(map(tuple, got.collect())) == [("1", "x", "p"), ("2", "y", None)]
+
+
+def test_text_survives_and_only_numbers_are_numbers(spark, scratch):
+    # Made-up texts with quotes, commas and backslashes, and numbers in odd spellings.
+    texts = ['say "hi"', "a,b", "back\\slash\\", '"', '\\"', "'"]
+    spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "trip_id string, business string").write.options(**WRITE_OPTIONS).csv(f"{scratch}/text")
+    assert sorted((r.trip_id, r.business) for r in csv_files.typed_csv_scan(spark, f"{scratch}/text").collect()) == list(enumerate(texts))
+    numbers = {"1d": None, "1f": None, "0x1p3": None, "1.5": 1.5, " 2 ": 2.0, "1e3": 1000.0, ".5": 0.5, "1_0": 10.0, "x": None, None: None}
+    spark.createDataFrame([(str(i), n) for i, n in enumerate(numbers)], "trip_id string, trip_length string").write.options(**WRITE_OPTIONS).csv(f"{scratch}/numbers")
+    assert [r.trip_length for r in csv_files.typed_csv_scan(spark, f"{scratch}/numbers").orderBy("trip_id").collect()] == list(numbers.values())
 
 
 def test_object_store_config_from_env_masks_secrets():
     # Made-up credentials for the test.
-    env = {"S3_ENDPOINT_URL": "http://store", "BUCKET_PORT": "9000", "AWS_ACCESS_KEY_ID": "AK",
-           "AWS_SECRET_ACCESS_KEY": "very-secret", "DATA_REPOSITORY_BUCKET": "data", "BUCKET_NAME": "out"}
+    env = {"S3_ENDPOINT_URL": "http://store", "S3_PORT": "9000", "AWS_ACCESS_KEY_ID": "AK",
+           "AWS_SECRET_ACCESS_KEY": "very-secret", "TRIP_DATA_BUCKET": "data", "REPORT_BUCKET": "out"}
     cfg = object_store.config_from_env(env)
     assert cfg.endpoint == "http://store:9000" and cfg.uri("a/b.csv") == "s3a://data/a/b.csv"
     opts = cfg.reader_options()
@@ -79,7 +89,7 @@ def test_object_store_config_from_env_masks_secrets():
 def test_object_store_scan_reads_a_file_bucket(spark, scratch):
     t = fx.trips(spark, [{"trip_id": 1, "business": "Uber"}, {"trip_id": 1, "business": "Uber"}])
     t.write.options(**WRITE_OPTIONS).csv(f"{scratch}/bucket/trips")
-    cfg = object_store.config_from_env({"DATA_REPOSITORY_BUCKET": scratch + "/bucket"}, scheme="file")
+    cfg = object_store.config_from_env({"TRIP_DATA_BUCKET": scratch + "/bucket"}, scheme="file")
     got = object_store.object_store_scan(spark, cfg, "trips")
     assert got.count() == 2 and got.schema == TRIP_SCHEMA
 

@@ -89,3 +89,24 @@ def test_enrichment_load_partitioned_by_date_keeps_rows_and_prunes(spark, small_
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert one_day.count() == flat.where(F.col("date") == F.lit("2023-01-01").cast("date")).count()
+
+
+def test_reports_run_from_csv_objects_and_export_back(spark, small_tables_dir, scratch):
+    import os
+
+    from ridelens.plans import jobs
+    from ridelens.sources.object_store import config_from_env
+    from ridelens.sources.reports import WRITE_OPTIONS
+    from ridelens.sources.tables import read_trips, read_zones
+
+    read_trips(spark, small_tables_dir).write.options(**WRITE_OPTIONS).csv(f"{scratch}/data/trips")
+    read_zones(spark, small_tables_dir).write.options(**WRITE_OPTIONS).csv(f"{scratch}/data/zones")
+    config = config_from_env({"TRIP_DATA_BUCKET": f"{scratch}/data", "REPORT_BUCKET": f"{scratch}/out"}, scheme="file")
+    for stamp in ("01-01-2024_00-00-00", "02-01-2024_00-00-00"):
+        got = jobs.object_store_report_run(spark, config, "trips", "zones", stamp=stamp)
+    assert len(os.listdir(f"{scratch}/out/reports")) == 8
+    counts = {(r.business, r.month): r.value for r in got.where("report = 'trip_counts'").collect()}
+    monthly = jobs.monthly_business_report_export(spark, small_tables_dir, f"{scratch}/exports", "a")
+    jobs.monthly_business_report_export(spark, small_tables_dir, f"{scratch}/exports", "b")
+    assert counts == {(r.business, r.month): r.trip_count for r in monthly.collect()}
+    assert len(os.listdir(f"{scratch}/exports")) == 6

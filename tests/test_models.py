@@ -35,12 +35,25 @@ def test_demand_forecast_beats_a_flat_mean_on_held_out_weeks(spark, tables_dir):
     actual = counts.where(F.col("service_date") > F.lit(cutoff))
     joined = forecast.join(actual, (forecast.Pickup_Borough == actual.Pickup_Borough)
                            & (forecast.forecast_date == actual.service_date), "left")
-    err = joined.select(F.sum(F.abs(F.coalesce(F.col("trips"), F.lit(0)) - F.col("forecast_trips"))).alias("e"),
-                        F.sum(F.coalesce(F.col("trips"), F.lit(0))).alias("n")).first()
-    assert err.n > 0 and err.e / err.n < 0.35
+    flat = counts.where(F.col("service_date") <= F.lit(cutoff)).groupBy("Pickup_Borough").agg(
+        (F.sum("trips") / (F.date_diff(F.lit(cutoff), F.min("service_date")) + 1)).alias("flat"))
+    known = joined.select(forecast.Pickup_Borough, F.coalesce("trips", F.lit(0)).alias("trips"), "forecast_trips").join(flat, "Pickup_Borough")
+    err = known.select(F.sum(F.abs(F.col("trips") - F.col("forecast_trips"))).alias("e"),
+                       F.sum(F.abs(F.col("trips") - F.col("flat"))).alias("flat"), F.sum("trips").alias("n")).first()
+    assert err.n > 0 and err.e / err.n < 0.35 and err.e < 0.8 * err.flat
     assert forecast.count() == 14 * forecast.select("Pickup_Borough").distinct().count()
 
 
+def test_an_idle_borough_still_gets_a_forecast(spark):
+    day = lambda d, zone: {"date": fx.JAN_1_2023 + d * fx.DAY, "pickup_location": zone}
+    trips = fx.trips(spark, [day(0, "11"), day(0, "11"), *(day(d, "7") for d in range(60) for _ in range(3))])
+    got = models.daily_demand_forecast(trips, fx.standard_zones(spark), horizon_days=7).collect()
+    queens = [r.forecast_trips for r in got if r.Pickup_Borough == "Queens"]
+    brooklyn = [r.forecast_trips for r in got if r.Pickup_Borough == "Brooklyn"]
+    assert queens == pytest.approx([3.0] * 7)
+    assert len(brooklyn) == 7 and 0 < sum(brooklyn) < 1
+
+
 def test_wait_model_beats_the_global_mean_on_held_out_trips(spark, tables_dir):
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     features = models.wait_features(trips, zones).where(F.col("request_to_pickup") >= 0)
@@ -51,6 +64,8 @@ def test_wait_model_beats_the_global_mean_on_held_out_trips(spark, tables_dir):
     got = scored.select(F.avg((F.col("request_to_pickup") - F.col("predicted_wait")) ** 2).alias("m"),
                         F.avg((F.col("request_to_pickup") - F.lit(mean)) ** 2).alias("b")).first()
     assert got.m < got.b
+    plan = models.wait_time_prediction(trips, zones)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
     assert models.wait_time_prediction(trips, zones).count() == trips.count()
 
 

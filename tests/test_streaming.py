@@ -116,3 +116,33 @@ def test_ingest_partitioned_by_date_keeps_rows_and_columns(spark, small_tables_d
                                           partition_by_date=True)
     assert parted.columns == flat.columns and parted.count() == flat.count() == trips.count()
     assert dict(parted.dtypes)["date"] == "date"
+
+
+def test_ingest_checks_zone_keys_and_accepts_an_empty_folder(spark, small_tables_dir, scratch):
+    import os
+
+    import pytest
+
+    os.makedirs(f"{scratch}/land/wave-0")
+    zones = read_zones(spark, small_tables_dir)
+    with pytest.raises(ValueError):
+        jobs.incremental_trip_ingest(spark, f"{scratch}/land/*", zones.unionByName(zones), f"{scratch}/no", f"{scratch}/c0")
+    assert not os.path.exists(f"{scratch}/no")
+    got = jobs.incremental_trip_ingest(spark, f"{scratch}/land/*", zones, f"{scratch}/out", f"{scratch}/ck")
+    assert got.count() == 0 and "Pickup_Borough" in got.columns
+
+
+def test_damaged_output_is_an_error(spark, scratch):
+    import os
+
+    import pytest
+
+    from ridelens.sources.schemas import LINE_SCHEMA
+    from ridelens.streaming.runner import read_batches
+
+    assert read_batches(spark, scratch, LINE_SCHEMA).count() == 0
+    os.makedirs(f"{scratch}/batch_id=0")
+    with open(f"{scratch}/batch_id=0/part-0.parquet", "w") as file:
+        file.write("no parquet")
+    with pytest.raises(Exception):
+        read_batches(spark, scratch, LINE_SCHEMA).count()
