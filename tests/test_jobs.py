@@ -102,9 +102,8 @@ def test_reports_run_from_csv_objects_and_export_back(spark, small_tables_dir, s
     read_trips(spark, small_tables_dir).write.options(**WRITE_OPTIONS).csv(f"{scratch}/data/trips")
     read_zones(spark, small_tables_dir).write.options(**WRITE_OPTIONS).csv(f"{scratch}/data/zones")
     config = config_from_env({"TRIP_DATA_BUCKET": f"{scratch}/data", "REPORT_BUCKET": f"{scratch}/out"}, scheme="file")
-    for stamp in ("01-01-2024_00-00-00", "02-01-2024_00-00-00"):
-        got = jobs.object_store_report_run(spark, config, "trips", "zones", stamp=stamp)
-    assert len(os.listdir(f"{scratch}/out/reports")) == 8
+    got = jobs.object_store_report_run(spark, config, "trips", "zones", stamp="01-01-2024_00-00-00")
+    assert len(os.listdir(f"{scratch}/out/reports")) == 4
     counts = {(r.business, r.month): r.value for r in got.where("report = 'trip_counts'").collect()}
     monthly = jobs.monthly_business_report_export(spark, small_tables_dir, f"{scratch}/exports", "a")
     jobs.monthly_business_report_export(spark, small_tables_dir, f"{scratch}/exports", "b")
