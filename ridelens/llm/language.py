@@ -34,16 +34,17 @@ HOST = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^/@?#]*@)?([^/:?#]*)"
 def fit_text_model(docs: DataFrame, most: int = FIT_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram slot in them.
 
-    Learns from the column ``lang`` of at most ``most`` rows, those with the lowest hash of their doc_id.
+    Learns from the column ``lang`` of the rows of at most ``most`` documents, those with the lowest hash of their doc_id.
     """
-    known = docs.where("lang is not null and text is not null")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("lang", F.encode("text", "UTF-8"))
+    known = docs.where("lang is not null and doc_id is not null")
+    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()  # ids alone: no text is shuffled
+    sample = known.join(F.broadcast(chosen), "doc_id").select("lang", F.encode("text", "UTF-8"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums: dict[str, np.ndarray] = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[lang] = sums.get(lang, 0) + trigram_counts(text.lower(), SLOT_BITS)
+                sums[lang] = sums.get(lang, 0) + trigram_counts((text or b"").lower(), SLOT_BITS)
             for lang, counts in sums.items():
                 seen = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen)), pa.array(seen), pa.array(counts[seen])], ["lang", "slot", "n"])
