@@ -14,13 +14,14 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ridelens.llm.storage import new_file_name, new_folder, open_folder, read_input, stored
 
@@ -29,8 +30,8 @@ FILE_TOKENS = 8_000_000
 BLOCK = 512
 MAGIC = b"TOKDAC01"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Encoded pieces that a worker remembers; then it starts afresh.
-KNOWN_PIECES = 1_200_000
+#: Encoded pieces that a worker gathers before it forgets those not met since the last time.
+KNOWN_PIECES = 300_000
 
 
 def pack_tokens(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -87,15 +88,28 @@ class TokenFile:
 class KnownPieces(dict):
     """Ids by piece; a piece not met before is encoded when it is looked up."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.encode = encode
+        self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        bare, after_break = piece[0] == PieceEncoder.BARE, piece[0] == "\n"
-        ids = self[piece] = self.encode(piece[1:] if bare else piece if after_break else " " + piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            bare, after_break = piece[0] == PieceEncoder.BARE, piece[0] == "\n"
+            ids = self.encode(piece[1:] if bare else piece if after_break else " " + piece)
+        self[piece] = ids
         return ids
 
+    def age(self) -> None:
+        """Start afresh, but keep what is known at hand until the next time, so that common pieces stay."""
+        self.older = dict(self)
+        self.clear()
+
 
 class PieceEncoder:
     """Encodes texts as the tokenizer does, remembering the pieces it has met.
@@ -112,19 +126,12 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-        from tokenizers import Tokenizer
-
         rules = json.loads(tokenizer)
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
                          and not rules.get("normalizer") and rules["model"]["type"] == "BPE")
         self.whole = (self.BARE, *(t["content"] for t in rules["added_tokens"]))
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known = KnownPieces(self._encode)
-
-    def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self.known = KnownPieces(Tokenizer.from_str(tokenizer))
 
     def _pieces(self, text: str) -> list[str]:
         """Words, those after a line break with it; the first, and pieces with other white space, are marked as bare."""
@@ -138,25 +145,14 @@ class PieceEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             if not self.by_piece or any(a in text for a in self.whole):
-                yield self._encode(text)
+                yield self.known.encode(text)
                 continue
             pieces = self._pieces(text)
             if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
+                self.known.age()
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
-def encoder(tokenizer: str) -> PieceEncoder:
-    """The worker's encoder for this tokenizer, kept from task to task."""
-    if tokenizer not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[tokenizer] = PieceEncoder(tokenizer)
-    return _ENCODERS[tokenizer]
-
-
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and write them to token files in ``folder``, in ascending doc_id order.
 
@@ -171,6 +167,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         files.create_dir(root, recursive=True)
+        # Made anew for each task: workers outlive their tasks, and an idle one should hold no memory.
+        encoder = PieceEncoder(tokenizer.value)
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ends: list[int] = []
@@ -184,7 +182,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
             return pa.RecordBatch.from_pydict({"path": [path], "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "n_tokens": [total]})
 
         for batch in batches:
-            encoded = encoder(tokenizer.value).encode(batch.column(1).to_pylist())
+            encoded = encoder.encode(batch.column(1).to_pylist())
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
                 pieces.append(ids + end)
@@ -195,6 +193,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                     doc_ids, ends, pieces, total, number = [], [], [], 0, number + 1
         if doc_ids:
             yield flushed()
+        del encoder, pieces
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     rows = (docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
