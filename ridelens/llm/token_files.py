@@ -31,7 +31,10 @@ BLOCK = 512
 MAGIC = b"TOKDAC01"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Encoded pieces that a worker gathers before it forgets those not met since the last time.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 100_000
+#: Byte-level tokenizers write printable Latin-1 bytes as they are and the others, in order, as the characters from U+0100 on.
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+BYTE_SIGN_OF_SPACE = chr(BYTE_SIGNS[0x20])
 
 
 def pack_tokens(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -88,20 +91,36 @@ class TokenFile:
 class KnownPieces(dict):
     """Ids by piece; a piece not met before is encoded when it is looked up."""
 
+    #: A Latin word and the ASCII punctuation after it: byte-level tokenizers split such a piece at these groups and nowhere else.
+    WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encode_piece(self, text: str) -> bytes:
+        word = self.WORD.fullmatch(text)
+        if not word:
+            return self.encode(text)
+        # Straight from the tokenizer's merges: having it split the text costs three times as much.
+        start, letters, marks = word.groups()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_SIGNS)
+        ids = [token.id for token in self.model.tokenize(BYTE_SIGN_OF_SPACE + letters if start == " " else letters)]
+        word_ids = struct.pack(f"<{len(ids)}I", *ids)
+        if marks:
+            word_ids += self[PieceEncoder.BARE + marks]
+        return self[PieceEncoder.BARE + start] + word_ids if start == "\n" else word_ids
+
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            bare, after_break = piece[0] == PieceEncoder.BARE, piece[0] == "\n"
-            ids = self.encode(piece[1:] if bare else piece if after_break else " " + piece)
+            ids = self.encode_piece(piece[1:] if piece[0] == PieceEncoder.BARE else piece if piece[0] == "\n" else " " + piece)
         self[piece] = ids
         return ids
 
