@@ -94,16 +94,21 @@ class WordReader:
     """Features of texts: words and word beginnings, once and, if met three times or more, once again."""
 
     def __init__(self, model: np.ndarray, wanted: dict[str, int] | None = None):
-        self.model, self.wanted = model, wanted
+        self.model = model
+        self.wanted = None if wanted is None else {name.removesuffix("+") for name in wanted}
         self.known: dict[str, tuple] = {}
 
     def _of_token(self, token: str) -> tuple:
-        plain = EDGE.sub("", EDGE.sub("", token))
-        words = set(WORDS.findall(token))
+        if token.isalpha():
+            plain, words = token, {token}
+        else:
+            plain, words = EDGE.sub("", EDGE.sub("", token)), set(WORDS.findall(token))
         if DISGUISED.search(plain):
             words.update(restore(plain, self.model).split())
-        found = [part for w in words for part in {w, *(w[:n] + "-" for n in range(4, 8) if len(w) >= n)}]
-        return tuple(found if self.wanted is None else (p for p in found if p in self.wanted or p + "+" in self.wanted))
+        found = [*words]
+        for w in words:
+            found += [w[:n] + "-" for n in range(4, min(len(w), 7) + 1)]
+        return tuple(found if self.wanted is None else [part for part in found if part in self.wanted])
 
     def features(self, text: str | None) -> set[str]:
         text = (text or "").lower()
