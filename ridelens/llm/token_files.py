@@ -154,7 +154,7 @@ class PieceEncoder:
 
     def _pieces(self, text: str) -> list[str]:
         """Words, those after a line break with it; the first, and pieces with other white space, are marked as bare."""
-        if text.count(" ") + text.count("\n") == len(text.split()) - 1:  # no white space but single spaces and line breaks between words
+        if text and " ".join(text.split()) == text.replace("\n", " "):  # no white space but single spaces and line breaks between words
             pieces = text.replace("\n", " \n").split(" ")
             pieces[0] = self.BARE + pieces[0]
             return pieces

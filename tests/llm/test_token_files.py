@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from ridelens.llm import token_files
 
 TEXTS = ["a  b\n c", " lead and trail ", "tab\t x \n\n y", "end<|endoftext|> of <|endoftext|>", "é  ü  z", "don't  stop ,now 12 345", "\x1c x\x1c y", "one\ntwo three\nfour", "\nfirst", "last\n", "nul \0x \0", "a\u2003b c", "", "x" * 5000, "word " * 3000,
-         "it's 'tis rock'n'roll' end. \"quoted\" (so) x!? a_b __c", "\nÉté, naïve!\nß¿ ǅ× ª µ ñandú... Ωmega я. 中文. ﬁ e\u0301a ɏ ɐ", "'s '\n's\n'll. we'LL 've' l' ''"]
+         "it's 'tis rock'n'roll' end. \"quoted\" (so) x!? a_b __c", "\nÉté, naïve!\nß¿ ǅ× ª µ ñandú... Ωmega я. 中文. ﬁ e\u0301a ɏ ɐ", "'s '\n's\n'll. we'LL 've' l' ''",
+         "a\tb ", "5\u00a0USD now ", "a\n\n b\tc\td"]
 
 
 @pytest.fixture(scope="module")
