@@ -36,8 +36,18 @@ LETTERS = 27
 LETTER_OF = bytes(b - 96 if 97 <= b <= 122 else 0 for b in range(256))
 WORDS = re.compile(r"[^\W\d_]+")
 EDGE = re.compile(r"^([^\w\s])\1+|([^\w\s])\2*$|^[\"'(\[]+|[.,;:?\"')\]]+$")
-DISGUISED = re.compile(r"[a-z].*[0-9@$!|+(€£].*[a-z]|^[0-9@$!|+(€£][a-z]{2}|([a-z])\1\1|^(?:[a-z][^a-z]){2,}[a-z]$")
-SPACED = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
+LETTER = re.compile(r"[a-z]")
+SIGN = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
+STRETCHED = re.compile(r"([a-z])\1|^(?:[a-z][^a-z]){2,}[a-z]$")
+#: Four single characters or more; quotes and brackets may open the run, and punctuation may end it.
+SPACED = re.compile(r"(?<![^\s\"'(\[])(?:\S\s+){3,}\S(?=[^\w\s]*(?!\S))")
+#: Characters at a word's edges that are no letters and resemble none.
+OUTSIDE = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c not in LOOKALIKES) + "“”‘’„«»…–—"
+
+
+def disguised(word: str) -> bool:
+    """Whether a lower-case word may hide another: letters beside signs that resemble letters, letters written again, or gaps between all letters."""
+    return bool(SIGN.search(word) and LETTER.search(word) or STRETCHED.search(word))
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -100,11 +110,13 @@ class WordReader:
 
     def _of_token(self, token: str) -> tuple:
         if token.isalpha():
-            plain, words = token, {token}
+            readings, words = {token}, {token}
         else:
-            plain, words = EDGE.sub("", EDGE.sub("", token)), set(WORDS.findall(token))
-        if DISGUISED.search(plain):
-            words.update(restore(plain, self.model).split())
+            # A sign at the edge is a letter or punctuation: both readings count.
+            readings, words = {EDGE.sub("", EDGE.sub("", token)), token.strip(OUTSIDE)}, set(WORDS.findall(token))
+        for written in readings:
+            if disguised(written):
+                words.update(restore(written, self.model).split())
         found = [*words]
         for w in words:
             found += [w[:n] + "-" for n in range(4, min(len(w), 7) + 1)]
@@ -113,7 +125,7 @@ class WordReader:
     def features(self, text: str | None) -> set[str]:
         text = (text or "").lower()
         tokens = Counter(text.split())
-        if sum(n for t, n in tokens.items() if len(t) == 1) >= 4:
+        if sum(n for t, n in tokens.items() if len(t) == 1) >= 2:  # the first and the last of a run may have punctuation
             for run in SPACED.findall(text):
                 tokens.update(restore(run, self.model).split())
         if len(self.known) > KNOWN_WORDS:

@@ -27,6 +27,18 @@ def test_held_out_labels_and_disguises(spark, data_root):
     assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.01 * len(clean)
 
 
+def test_each_disguise_alone_is_found(documents, spark):
+    rng = random.Random(4)
+    calm, rude = ["river", "stone", "garden", "window", "paper", "simple", "letter", "summer"], ["idiot", "loser", "stupid", "scum"]
+    texts = [" ".join(rng.choices(calm, k=20) + [rude[i // 4 % 4]] * (i % 4 == 0)) for i in range(800)]
+    labels = spark.createDataFrame([(-1 - i, int(i % 4 == 0)) for i in range(800)], "doc_id bigint, toxic int")
+    written = ["1d107", "idi07", "idio+", "105er", "stuupid", "s c u m.", '"s c u m!"', "l o s e r, paper", "letter 4 you!", "summer 2nd (window)"]
+    probes = [(-1001 - i, f"river stone {w}") for i, w in enumerate(written)]
+    docs = documents.select("doc_id", "text").unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)] + probes, "doc_id bigint, text string"))
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).where("doc_id < -1000").collect()}
+    assert {w: got[i] for w, (i, _) in zip(written, probes, strict=True)} == {w: int(n < 8) for n, w in enumerate(written)}
+
+
 def test_disguised_texts_score_like_plain_ones(spark):
     rng = random.Random(8)
     calm = ["river", "stone", "garden", "window", "paper", "simple", "letter", "summer"]
