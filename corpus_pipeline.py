@@ -14,35 +14,52 @@ from ridelens.llm import decontaminate, language, mixing, simhash, token_files
 from ridelens.llm.storage import read_input, stored
 
 
-def _once(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id.  Rows are sorted and compared only if an id is repeated."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a 64-bit hash of the whole row: ids may be null or repeated, and only equal rows share a key."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Rows as operators take them, with the key for an id."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One row for each key.  Rows are sorted and compared only if a key is repeated."""
+    repeated = rows.groupBy("row_key").count().where("count > 1")
+    return rows if repeated.isEmpty() else rows.dropDuplicates(["row_key"])
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told."""
-    found = language.languages_of(docs).where("accepted").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+    rows = _keyed(docs)
+    found = language.languages_of(_by_key(rows)).where("accepted").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(found, "row_key", "left_semi").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS).where("doc_id = component_id").select("doc_id").distinct()
-    return _once(docs.join(first, "doc_id", "left_semi")).select(docs.columns)
+    rows = _keyed(docs)
+    found = simhash.near_duplicates(_by_key(rows), simhash.SHINGLE_WORDS, simhash.MAX_BITS).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # null ids last
+    first = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key")
+    return _once(rows.join(first, "row_key", "left_semi")).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    found = decontaminate.benchmark_overlap(docs, read_input(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    found = decontaminate.benchmark_overlap(_by_key(rows), read_input(spark, tables_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources asks; one taken twice has two rows."""
-    one_each = _once(docs)
-    taken = mixing.mix_sources(one_each).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return one_each.join(taken, "doc_id").select(docs.columns)
+    rows = _keyed(docs)
+    # Equal rows are drawn one by one; which of them is taken makes no difference.
+    copies = mixing.mix_sources(_by_key(rows)).groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    taken = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
+    return _once(rows).join(taken, "row_key").select(docs.columns)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

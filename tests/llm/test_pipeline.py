@@ -1,6 +1,9 @@
 """The corpus pipeline on rows made up for the tests."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from ridelens.llm import mixing
 from ridelens.llm.storage import stored
 
 
@@ -23,6 +26,23 @@ def test_stages_keep_clean_documents(spark, tables_dir):
     assert tokens.count() == docs.count()
 
 
+def test_null_and_repeated_ids_lose_no_text(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id < 60")
+    first, *others = docs.orderBy("doc_id").limit(4).collect()
+    names = docs.columns
+    # Made up for the test: given texts, turned round so that they are no near-duplicates, under missing and repeated ids.
+    more = [tuple((r.asDict() | {"doc_id": i, "text": " ".join(reversed(r.text.split()))})[n] for n in names) for r, i in zip(others, (None, None, first.doc_id), strict=True)]
+    docs = stored(docs.unionByName(spark.createDataFrame(more, docs.schema)), "stage")
+    texts = {r[names.index("text")] for r in more} | {first.text}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stored(stage(spark, docs, tables_dir), "stage")
+        assert texts <= {r.text for r in docs.select("text").collect()}, name
+    twice = stored(docs.unionByName(docs), "stage")
+    mixed = corpus_pipeline.source_mixing(spark, twice, tables_dir)
+    drawn = mixing.mix_sources(corpus_pipeline._by_key(corpus_pipeline._keyed(twice)))
+    assert mixed.count() == drawn.agg(F.sum("copies")).first()[0] > docs.count()
+
+
 def test_no_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
