@@ -9,10 +9,14 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: Escapes for texts and roles, in the order in which they are written; read in reverse.
@@ -20,6 +24,8 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 ESCAPES = (("␛", "␛0"), ("<|", "␛1"))
 ROLE_ESCAPES = (*ESCAPES, ("\n", "␛2"))
 TURNS = "array<struct<role: string, text: string>>"
+#: Spark reads JSON texts below this many bytes whatever the length of their strings.
+SURELY_READ = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -53,43 +59,81 @@ LAYOUTS = (
 
 
 def fingerprint(record: Column) -> Column:
-    """Hash of a JSON text's nested field paths; the types and values of the fields do not matter."""
-    paths = F.schema_of_variant(F.try_parse_json(record))
+    """Hash of a JSON text's nested field paths; the types and values of the fields do not matter.
+
+    A text that can't be read and may be too large for it raises an error.
+    """
+    too_large = F.raise_error(F.lit("A JSON record is too large to be read, or no JSON; pass large records as nested columns")).cast("string")
+    paths = F.coalesce(F.schema_of_variant(F.try_parse_json(record)), F.when(F.octet_length(record) >= SURELY_READ, too_large))
     return F.xxhash64(F.regexp_replace(paths, r": [A-Z]+(\(\d+,\d+\))?(?=[,>])", ""))
 
 
-def _turns(record: Column, layout: Layout) -> Column:
+def _example(kind: DataType) -> dict | list | str:
+    """A record with the fields of a column's type."""
+    if isinstance(kind, StructType):
+        return {field.name: _example(field.dataType) for field in kind}
+    return [_example(kind.elementType)] if isinstance(kind, ArrayType) else ""
+
+
+def _in_json(record: Column) -> Callable[[str, str], Column]:
+    """Reads the value at a path of a JSON text as a type."""
+    return lambda path, kind: F.try_variant_get(F.try_parse_json(record), path, kind)
+
+
+def _in_columns(record: Column) -> Callable[[str, str], Column]:
+    """Reads the value at a path of nested columns as a type."""
+
+    def value(path: str, kind: str) -> Column:
+        found = reduce(lambda outer, name: outer[name], path.removeprefix("$.").split("."), record)
+        return found.cast(kind) if kind == "string" else found
+
+    return value
+
+
+def _turns(value: Callable[[str, str], Column], layout: Layout) -> Column:
     """The turns of a record, by its layout; null texts are empty."""
-    value = F.try_parse_json(record)
     if layout.messages:
-        items = F.try_variant_get(value, layout.messages, f"array<struct<`{layout.role}`: string, `{layout.text}`: string>>")
+        items = value(layout.messages, f"array<struct<`{layout.role}`: string, `{layout.text}`: string>>")
 
         def turn(item: Column) -> Column:
-            role = item[layout.role]
+            role = item[layout.role].cast("string")
             named = role
             for old, new in layout.names:
                 named = F.when(role == old, new).otherwise(named)
-            return F.struct(F.coalesce(named, F.lit("")).alias("role"), F.coalesce(item[layout.text], F.lit("")).alias("text"))
+            return F.struct(F.coalesce(named, F.lit("")).alias("role"), F.coalesce(item[layout.text].cast("string"), F.lit("")).alias("text"))
 
         return F.transform(items, turn)
-    texts = [(path, F.struct(F.lit(role).alias("role"), F.coalesce(F.try_variant_get(value, path, "string"), F.lit("")).alias("text"))) for role, path in layout.turns]
+    texts = [(path, F.struct(F.lit(role).alias("role"), F.coalesce(value(path, "string"), F.lit("")).alias("text"))) for role, path in layout.turns]
     return F.filter(F.array(*(F.when((turn["text"] != "") if path in layout.optional else F.lit(True), turn) for path, turn in texts)), lambda t: t.isNotNull())
 
 
-def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """(conv_id, layout, turns) for rows of (conv_id, record), ``record`` being JSON text.
+def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, columns: tuple[str, ...] = ("record",)) -> DataFrame:
+    """(conv_id, layout, turns) for rows of conv_id and a record.
 
-    ``layout`` is the position of the mapping used.  It is null, and the
+    The record is the first of ``columns`` that is not null.  Each of them is JSON
+    text or a struct; a struct has the fields of its type, and no limit but that of
+    a row.  JSON text too large to be read raises an error.  ``layout`` is the position of the mapping used.  It is null, and the
     conversation has no turns, if the record is null, is no JSON or has fields
     that no mapping names.
     """
     examples = [(i, e) for i, layout in enumerate(layouts) for e in layout.examples]
     known = records.sparkSession.createDataFrame(examples, "layout int, example string").select("layout", fingerprint(F.col("example")).alias("hash")).collect()
-    marked = records.select("conv_id", "record", fingerprint(F.col("record")).alias("hash"))
+    of_types = {c: json.dumps(_example(records.schema[c].dataType)) for c in columns if isinstance(records.schema[c].dataType, StructType)}
+    of_texts = {c: f"hash_{i}" for i, c in enumerate(columns) if c not in of_types}
+    marked = records.select("conv_id", *columns, *(fingerprint(F.col(c)).alias(name) for c, name in of_texts.items()))
+    type_hashes = records.sparkSession.createDataFrame([*of_types.items()], "name string, example string").select("name", fingerprint(F.col("example")).alias("hash")).collect()
+    hashes = {r.name: r.hash for r in type_hashes}
     layout, turns = F.lit(None).cast("int"), F.array().cast(TURNS)
-    for i, mapping in enumerate(layouts):
-        here = F.col("hash").isin([k.hash for k in known if k.layout == i])
-        layout, turns = F.when(here, i).otherwise(layout), F.when(here, _turns(F.col("record"), mapping)).otherwise(turns)
+    for column in reversed(columns):
+        record, own_layout, own_turns = F.col(column), F.lit(None).cast("int"), F.array().cast(TURNS)
+        for i, mapping in enumerate(layouts):
+            wanted = [k.hash for k in known if k.layout == i]
+            if column in of_texts:
+                here = F.col(of_texts[column]).isin(wanted)
+                own_layout, own_turns = F.when(here, i).otherwise(own_layout), F.when(here, _turns(_in_json(record), mapping)).otherwise(own_turns)
+            elif hashes[column] in wanted:
+                own_layout, own_turns = F.lit(i), _turns(_in_columns(record), mapping)
+        layout, turns = F.when(record.isNotNull(), own_layout).otherwise(layout), F.when(record.isNotNull(), own_turns).otherwise(turns)
     return marked.select("conv_id", layout.alias("layout"), turns.cast(TURNS).alias("turns"))
 
 
