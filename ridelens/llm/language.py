@@ -34,11 +34,14 @@ HOST = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^/@?#]*@)?([^/:?#]*)"
 def fit_text_model(docs: DataFrame, most: int = FIT_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram slot in them.
 
-    Learns from the column ``lang`` of the rows of at most ``most`` documents, those with the lowest hash of their doc_id.
+    Learns every language that the column ``lang`` names: from all its rows, or from about ``most`` of them, those with the lowest hashes.
     """
-    known = docs.where("lang is not null and doc_id is not null")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()  # ids alone: no text is shuffled
-    sample = known.join(F.broadcast(chosen), "doc_id").select("lang", F.encode("text", "UTF-8"))
+    known = docs.where("lang is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    # The hashes are spread evenly, so a language's share of them gives its share of rows: no row is sorted or shuffled.
+    share = F.least(F.lit(1.0), most / F.count("*"))
+    highest = F.when(share == 1, F.lit(2**63 - 1)).otherwise(F.greatest(F.min("hash"), (share * 2.0**64 - 2.0**63).cast("bigint")))
+    limits = known.groupBy("lang").agg(highest.alias("highest"))  # a row for each language
+    sample = known.join(F.broadcast(limits), "lang").where("hash <= highest").select("lang", F.encode("text", "UTF-8"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

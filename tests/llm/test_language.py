@@ -30,6 +30,13 @@ def test_address_and_markup_decide_unclear_texts(spark, tables_dir):
     assert language.identify_languages(declared, languages, flat).first().language == "es"
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the house "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(5000, "talo on suuri", "fi"), (None, "dům je velký", "cs")], "doc_id bigint, text string, lang string")
+    languages, _ = language.fit_text_model(common.unionByName(rare), most=20)
+    assert languages == ["cs", "en", "fi"]
+
+
 def test_no_rows_or_languages(spark):
     docs = spark.createDataFrame([(1, "a", None, "s")], "doc_id bigint, text string, lang string, source string")
     assert [tuple(r) for r in language.languages_of(docs).collect()] == [(1, None, 0.0, False)]
