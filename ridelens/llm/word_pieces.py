@@ -30,6 +30,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 PLACE = (1 << 32) - 1
 SPACES_AND_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: Runs of digits and signs (ASCII, Latin-1, general punctuation), and runs of anything else, each with the spaces before it.
+OTHERS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
+PARTS = re.compile(f"{SPACE}*(?:[{OTHERS}]+|[^{OTHERS}{SPACE}]+)|{SPACE}+")
 #: Words that a task remembers before it starts afresh; this bounds memory, not the result.
 KNOWN_WORDS = 400_000
 #: Characters of text that go into one batch of results, if a single text is not longer.
@@ -52,12 +55,16 @@ class PieceMerger(dict):
         self.order = {piece: order[library.get_score(i)] for piece, i in self.ids.items() if len(piece) > 1}
         #: No piece goes on from a word to the space after it, so words can be merged one by one, each with the spaces before it.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        #: Nor does any hold a letter beside a sign or digit, so words are cut there.
+        self.by_part = self.by_word and all(len(PARTS.findall(piece)) == 1 for piece in self.ids)
+        #: Parts without a space before them.
+        self.inner: dict[str, bytes] = {}
         self.unchecked: list[str] = []
 
     def merge(self, text: str) -> list[int]:
         """Ids of a text that is normalised already."""
         order, parts, n = self.order.get, [*text, ""], len(text)
-        agenda = [place | i for i in range(n - 1) if (place := order(parts[i] + parts[i + 1])) is not None]
+        agenda = [place | i for i in range(n - 1) if (place := order(text[i:i + 2])) is not None]
         heapq.heapify(agenda)
         after, before = list(range(1, n + 1)), list(range(-1, n))
         while agenda:
@@ -83,8 +90,17 @@ class PieceMerger(dict):
         return found
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("i", self.merge(SPACE + word)).tobytes()
-        self.unchecked.append(word)
+        first, *inner = PARTS.findall(SPACE + word) if self.by_part else [SPACE + word]
+        new = [part for part in inner if part not in self.inner]
+        for part in new:
+            self.inner[part] = array("i", self.merge(part)).tobytes()
+        if inner:
+            ids = self[first[1:]] + b"".join(map(self.inner.__getitem__, inner))
+        else:
+            ids = array("i", self.merge(first)).tobytes()
+        self[word] = ids
+        if new or not inner:  # otherwise all its parts are on the list or checked already
+            self.unchecked.append(word)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -107,6 +123,7 @@ class PieceMerger(dict):
         self.unchecked.clear()
         if len(self) > KNOWN_WORDS:
             self.clear()
+            self.inner.clear()
 
 
 def lots(texts: list[str | None]) -> Iterator[list[str]]:
