@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.storage import read_input, stored
+from ridelens.session import broadcast_if_bounded
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -84,7 +85,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(every) * TOTAL_SHARE - F.coalesce(F.sum("most").over(before), F.lit(0.0))
     level = left / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
     levels = totals.withColumn("level", level).withColumn("open", F.col("level") * F.col("weight") < F.col("most"))
-    reached = F.min(F.when(F.col("open"), F.struct(F.col("most") / F.col("weight"), "level"))).over(every)["level"]
+    reached = F.max(F.when(F.col("open"), F.col("level"))).over(every)
     return levels.select("source", "source_size", F.least("most", F.coalesce(reached * F.col("weight"), "most")).alias("target"))
 
 
@@ -101,11 +102,12 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     counted = docs.select(F.col("doc_id").cast("bigint"), "source",
                           F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
     sizes = stored(counted, "document-sizes")
-    targets = source_targets(sizes).withColumnRenamed("source", "of")
+    targets = broadcast_if_bounded(source_targets(sizes).withColumnRenamed("source", "of"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    state = (sizes.join(targets, sizes["source"].eqNullSafe(targets["of"])).drop("of")
+    # As text: the draw works on pandas columns, which hold whole numbers beside a null as floats.
+    state = (sizes.withColumn("doc_id", F.col("doc_id").cast("string")).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("whole", F.floor(ratio).cast("int")).withColumn("share", ratio - F.floor(ratio)))
-    schema = "doc_id bigint, source string, size bigint, source_size bigint, target double, whole int, share double, last boolean"
+    schema = "doc_id string, source string, size bigint, source_size bigint, target double, whole int, share double, last boolean"
 
     def move(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
@@ -116,8 +118,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     settled, turn = None, 0
     while True:
-        parts = (state.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count("*") / GROUP_DOCS).alias("parts")))
-        grouped = (state.join(parts, state["source"].eqNullSafe(parts["of"])).drop("of")
+        parts = broadcast_if_bounded(state.groupBy(F.col("source").alias("of")).agg(F.ceil(F.count("*") / GROUP_DOCS).alias("parts")))
+        grouped = (state.join(parts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
                    .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "parts")).withColumn("last", F.col("parts") == 1)
                    .withColumn("turn", F.lit(turn)).drop("parts"))
         moved = stored(grouped.groupBy("source", "part", "turn").applyInPandas(move, schema), "mix-turn").drop("last")
@@ -127,7 +129,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         if state.isEmpty():
             break
     copies = (F.col("whole") + F.col("share")).cast("int")
-    return settled.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
+    return settled.select(F.col("doc_id").cast("bigint"), "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,17 @@ def test_moves_keep_expected_words_and_documents():
     assert sum(0 < s < 1 for s in shares) <= 2
     assert sum(shares) == pytest.approx(120)
     assert sum(a * b for a, b in zip(shares, sizes, strict=True)) == pytest.approx(0.3 * sum(sizes))
+
+
+@pytest.mark.parametrize("totals", [{s: 600 for s in "abcdef"}, {"a": 500, "b": 200, "c": 100}, {"a": 500, "b": 200, "c": 100, "d": 5000, None: 1},
+                                    {"a": 0, "b": 0}, {"a": 1}, {"a": 500, "b": 200, "c": 1000, "d": 500, "e": 200, "f": 100}])
+def test_targets_of_sources_that_fill_up_together(spark, totals):
+    sizes = spark.createDataFrame([(s, t) for s, t in totals.items()], "source string, size bigint")
+    got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert got == pytest.approx(plain_targets(totals))
+
+
+def test_large_ids_beside_a_null_id(spark):
+    ids = [2**60 + i for i in range(30)]
+    docs = spark.createDataFrame([(i, "a b c", "s") for i in [*ids, None]], "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in mixing.mix_sources(docs).collect()} == {*ids, None}
