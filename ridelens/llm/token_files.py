@@ -30,8 +30,8 @@ FILE_TOKENS = 8_000_000
 BLOCK = 512
 MAGIC = b"TOKDAC01"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Encoded pieces that a worker gathers before it forgets those not met since the last time.
-KNOWN_PIECES = 100_000
+#: Encoded pieces that a task remembers before it starts afresh; this bounds memory, not the result.
+KNOWN_PIECES = 400_000
 #: Byte-level tokenizers write printable Latin-1 bytes as they are and the others, in order, as the characters from U+0100 on.
 BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 BYTE_SIGN_OF_SPACE = chr(BYTE_SIGNS[0x20])
@@ -97,7 +97,6 @@ class KnownPieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -107,28 +106,20 @@ class KnownPieces(dict):
         word = self.WORD.fullmatch(text)
         if not word:
             return self.encode(text)
-        # Straight from the tokenizer's merges: having it split the text costs three times as much.
         start, letters, marks = word.groups()
+        if marks or start == "\n":  # the word itself is met with other marks, too
+            line_break = self[PieceEncoder.BARE + start] if start == "\n" else b""
+            return line_break + self[letters if start == " " else PieceEncoder.BARE + letters] + (self[PieceEncoder.BARE + marks] if marks else b"")
+        # Straight from the tokenizer's merges: having it split the text costs three times as much.
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_SIGNS)
         ids = [token.id for token in self.model.tokenize(BYTE_SIGN_OF_SPACE + letters if start == " " else letters)]
-        word_ids = struct.pack(f"<{len(ids)}I", *ids)
-        if marks:
-            word_ids += self[PieceEncoder.BARE + marks]
-        return self[PieceEncoder.BARE + start] + word_ids if start == "\n" else word_ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = self.encode_piece(piece[1:] if piece[0] == PieceEncoder.BARE else piece if piece[0] == "\n" else " " + piece)
-        self[piece] = ids
+        ids = self[piece] = self.encode_piece(piece[1:] if piece[0] == PieceEncoder.BARE else piece if piece[0] == "\n" else " " + piece)
         return ids
 
-    def age(self) -> None:
-        """Start afresh, but keep what is known at hand until the next time, so that common pieces stay."""
-        self.older = dict(self)
-        self.clear()
-
 
 class PieceEncoder:
     """Encodes texts as the tokenizer does, remembering the pieces it has met.
@@ -168,7 +159,7 @@ class PieceEncoder:
                 continue
             pieces = self._pieces(text)
             if len(self.known) > KNOWN_PIECES:
-                self.known.age()
+                self.known.clear()
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
