@@ -17,13 +17,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ridelens.plans import corrections, graph, jobs, quality, reports
+from ridelens.plans import corrections, graph, jobs, quality, reports, stored_trips
 
 
 def available_jobs() -> dict:
     """Every ``job(spark, tables_dir)`` in :mod:`ridelens.plans`, by name."""
     found = {}
-    for module in (reports, graph, quality, corrections, jobs):
+    for module in (reports, graph, quality, corrections, jobs, stored_trips):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

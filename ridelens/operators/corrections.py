@@ -57,7 +57,12 @@ def unknown_trip_corrections(adjustments: DataFrame, trips: DataFrame) -> DataFr
 
 
 def apply_corrections(trips: DataFrame, state: DataFrame) -> DataFrame:
-    """Merge a per-trip correction state into deduplicated trips, keyed by trip_id.
+    """Deduplicate ``trips`` and merge a per-trip correction state into them, see :func:`merge_state`."""
+    return merge_state(dedup_trips(trips), state)
+
+
+def merge_state(trips: DataFrame, state: DataFrame) -> DataFrame:
+    """Merge a per-trip correction state into trips that hold each trip once, keyed by trip_id.
 
     Corrected fields take the state's value when it has one; uncorrected
     trips get ``adjustment_count = 0`` and a null ``last_adjusted_at``.
@@ -69,7 +74,7 @@ def apply_corrections(trips: DataFrame, state: DataFrame) -> DataFrame:
         "adjustment_count",
         "last_adjusted_at",
     )
-    merged = dedup_trips(trips).join(s, "trip_id", "left")
+    merged = trips.join(s, "trip_id", "left")
     cols = []
     for c in TRIP_COLUMN_NAMES:
         if c in CORRECTED_FIELDS:

@@ -7,21 +7,22 @@
 * :func:`daily_demand_forecast` — seasonal (day-of-week) forecast of daily
   trips per pickup borough.
 * :func:`wait_time_model` / :func:`wait_time_prediction` — additive,
-  shrunken group-mean model of the wait from request to pickup.
+  ridge regression of the wait from request to pickup.
 
-Training never leaves the executors except for a handful of scalars.
+Training leaves the executors only as sums per group or per pair of factor levels.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import service_date, weekday_iso
 from ridelens.operators.enrich import prepared_zones, zone_lookup
-from ridelens.session import broadcast_if_bounded, checkpoint_root
+from ridelens.session import broadcast_if_bounded, checkpoint_root, stored
 
 # ---------------------------------------------------------------- pay model
 
@@ -130,7 +131,8 @@ WAIT_FACTORS = ("pickup_zone", "time_of_day", "weekday", "business")
 # 150 s around their mean while zone, period, weekday and platform move the
 # mean by about 10 s, so the noise-to-signal variance ratio is in the hundreds.
 DEFAULT_SHRINKAGE = 400.0
-DEFAULT_SWEEPS = 2
+#: The effects solve a system with a row for each level, which the driver holds.
+MOST_LEVELS = 5000
 
 
 def wait_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -142,42 +144,37 @@ def wait_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return looked.withColumn("weekday", weekday_iso(service_date("date")))
 
 
-def wait_time_model(
-    features: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE, sweeps: int = DEFAULT_SWEEPS
-) -> tuple[float, dict[str, DataFrame]]:
-    """Fit ``wait = mean + sum of per-factor effects`` by backfitting.
+def wait_time_model(features: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> tuple[float, dict[str, DataFrame]]:
+    """Fit ``wait = mean + sum of per-factor effects`` as a ridge regression, solved in one step.
 
-    Each sweep replaces every factor's effect by the shrunken mean residual
-    of its levels, ``sum(residual) / (n + shrinkage)``; null levels form
-    their own level.  Training rows have a non-negative wait.
+    ``shrinkage`` acts as that many further trips of average wait in every level; null
+    levels form their own level.  Training rows have a non-negative wait.
 
-    All rows in one cell (one combination of factor levels) share their
-    effects, so the fit needs only each cell's row count and wait sum.  One
-    pass over the trips builds that cell table, whose size is bounded by the
-    numbers of levels rather than by the data; every sweep then runs on it.
-    Returns the global mean and one small ``(level, effect)`` frame per factor.
+    One pass over the trips counts them per cell, that is, per combination of factor
+    levels.  The cells give how often every two levels meet, and so the equations: a row
+    for each level, whatever the number of trips.  More than ``MOST_LEVELS`` levels are
+    an error.  Returns the global mean and one small ``(level, effect)`` frame per factor.
     """
-    checkpoint_root(features.sparkSession)
-    cells = (
-        features.where(F.col("request_to_pickup") >= 0)
-        .groupBy(*WAIT_FACTORS)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("request_to_pickup").alias("wait_sum"))
-        .checkpoint()
-    )
+    spark = features.sparkSession
+    cells = stored(
+        features.where(F.col("request_to_pickup") >= 0).groupBy(*WAIT_FACTORS)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("request_to_pickup").alias("wait_sum")), "wait-cells")
     totals = cells.agg(F.sum("n").alias("n"), F.sum("wait_sum").alias("s")).first()
     mean = totals["s"] / totals["n"] if totals["n"] else 0.0
-    effects: dict[str, DataFrame] = {}
-    for _ in range(sweeps):
-        for f in WAIT_FACTORS:
-            others = [g for g in WAIT_FACTORS if g != f and g in effects]
-            scored = _add_effects(cells, {g: effects[g] for g in others})
-            resid = F.col("wait_sum") - F.col("n") * (F.lit(mean) + scored_sum(others))
-            effects[f] = (
-                scored.groupBy(F.col(f).alias("level"))
-                .agg((F.sum(resid) / (F.sum("n") + F.lit(shrinkage))).alias("effect"))
-                .checkpoint()
-            )
-    return mean, effects
+    levels = F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in WAIT_FACTORS))
+    of_level = cells.select(F.explode(levels).alias("one"), "n", "wait_sum")
+    sums = of_level.groupBy("one").agg((F.sum("wait_sum") - mean * F.sum("n")).alias("off")).limit(MOST_LEVELS + 1).collect()
+    if len(sums) > MOST_LEVELS:
+        raise ValueError(f"the wait model has more than {MOST_LEVELS} factor levels")
+    place = {tuple(row.one): i for i, row in enumerate(sums)}
+    together = np.zeros((len(sums), len(sums)))
+    met = cells.select(F.explode(levels).alias("one"), levels.alias("others"), "n").select("one", F.explode("others").alias("other"), "n")
+    for row in met.groupBy("one", "other").agg(F.sum("n").alias("n")).toLocalIterator():
+        together[place[tuple(row.one)], place[tuple(row.other)]] = row.n
+    solved = np.linalg.solve(together + shrinkage * np.eye(len(sums)), np.array([row.off for row in sums])) if sums else []
+    found = {f: [(level, float(effect)) for (factor, level), effect in zip(place, solved, strict=True) if factor == f] for f in WAIT_FACTORS}
+    return mean, {f: spark.createDataFrame(rows, "level string, effect double").select(F.col("level").cast(features.schema[f].dataType), "effect")
+                  for f, rows in found.items()}
 
 
 def scored_sum(factors: list[str]) -> F.Column:

@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import corrections, reports
+from ridelens.operators import corrections, history, reports, restatement
 from ridelens.session import scratch_path
-from ridelens.sources.tables import read_adjustments, read_trips
+from ridelens.sources.tables import read_adjustments, read_arrivals, read_trips
 
 log = logging.getLogger(__name__)
 
@@ -40,3 +40,22 @@ def corrected_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly profit and earnings after dedup and corrections."""
     corrected = corrections.trip_adjustment_upsert(read_trips(spark, tables_dir), read_adjustments(spark, tables_dir))
     return reports.monthly_business_report(corrected)
+
+
+def trip_fare_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each trip's fare, pay and margin to ``<out>/versions`` and return them.
+
+    Corrections naming no known trip are set aside in ``<out>/unknown_trip_corrections``.
+    """
+    out = out_dir or scratch_path(spark, "fare-history")
+    trips, adjustments = read_trips(spark, tables_dir), read_adjustments(spark, tables_dir)
+    history.fare_versions(trips, adjustments).write.mode("errorifexists").parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/versions")
+    corrections.unknown_trip_corrections(adjustments, versions.where("version = 0")).write.mode("errorifexists").parquet(
+        f"{out}/unknown_trip_corrections")
+    return versions
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips, profit and earnings as known at the month's close and now."""
+    return restatement.month_close_restatement(read_trips(spark, tables_dir), read_arrivals(spark, tables_dir), read_adjustments(spark, tables_dir))

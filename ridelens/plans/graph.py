@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators import graph, pagerank as pr
+from ridelens.operators import graph, pagerank as pr, regions
 from ridelens.session import scratch_path
 from ridelens.sources.tables import read_trips, read_zones
 
@@ -54,6 +54,12 @@ def zone_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.pagerank(*_graph(spark, tables_dir), reset=0.17, tol=0.01)
 
 
+def zone_travel_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones grouped into regions that exchange more trips within than between them."""
+    vertices, edges = _graph(spark, tables_dir)
+    return regions.travel_regions(vertices, graph.pair_counts(edges, vertices))
+
+
 def top_pagerank_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest-ranked zones."""
     return pr.top_pagerank(zone_pagerank(spark, tables_dir), k=5)

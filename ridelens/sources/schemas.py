@@ -58,6 +58,17 @@ ADJUSTMENT_SCHEMA = StructType(
 )
 CORRECTED_FIELDS = ["passenger_fare", "driver_total_pay", "rideshare_profit"]
 
+# The landing file, line and time of every delivered trip record.
+ARRIVAL_SCHEMA = StructType(
+    [
+        StructField("arrival_id", LongType(), True),
+        StructField("trip_id", LongType(), True),
+        StructField("file_name", StringType(), True),
+        StructField("line_no", IntegerType(), True),
+        StructField("landed_at", TimestampType(), True),
+    ]
+)
+
 LINE_SCHEMA = StructType(
     [
         StructField("line_id", LongType(), True),

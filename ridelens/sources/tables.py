@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, ARRIVAL_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 TRIPS = "rideshare_trips"
 ZONES = "taxi_zones"
 ADJUSTMENTS = "trip_adjustments"
+ARRIVALS = "trip_arrivals"
 LINES = "trip_lines"
 
 
@@ -55,5 +56,9 @@ def read_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ADJUSTMENTS, ADJUSTMENT_SCHEMA)
 
 
+def read_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ARRIVALS, ARRIVAL_SCHEMA)
+
+
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LINES, LINE_SCHEMA)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ridelens.functions.dates import month_of_service, service_date
 from ridelens.functions.routes import route_label
 from ridelens.operators import corrections, quality
 from ridelens.operators.enrich import enrich_trips, prepared_zones, require_unique_zone_keys, with_service_date, zone_lookup
-from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA
+from ridelens.sources.partitions import PartitionedTables
+from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA
 from ridelens.streaming.runner import (
     adjustment_stream,
     latest_per_key,
@@ -26,7 +27,6 @@ from ridelens.streaming.runner import (
     run_until_caught_up,
     running_aggregate,
     trip_stream,
-    write_batch,
 )
 
 
@@ -143,26 +143,67 @@ def streaming_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _checked_lines(spark, f"{out_dir}/checked").where(F.col("reject_reason").isNotNull())
 
 
+#: Buckets of trip_id in which corrected trips are stored.  A table keeps the number it was made with.
+BUCKETS = 16
+CORRECTED_TRIP_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("adjustment_count", LongType()), StructField("last_adjusted_at", TimestampType())])
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int"))
+
+
+def _corrected_tables(spark: SparkSession, out_dir: str) -> PartitionedTables:
+    bucket = StructField("bucket", IntegerType())
+    return PartitionedTables(spark, out_dir, {
+        "trips": (StructType([*CORRECTED_TRIP_SCHEMA.fields, bucket]), "bucket"),
+        "corrections": (StructType([*ADJUSTMENT_SCHEMA.fields, bucket]), "bucket"),
+    })
+
+
+def merge_corrections(tables: PartitionedTables, batch: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge a batch of corrections into the stored trips, rewriting only the buckets that it touches.
+
+    The corrections of these buckets are stored with the trips.  Folding all of them
+    anew makes their order irrelevant and a repeated batch harmless.
+    """
+    arrived = _bucketed(batch.select(ADJUSTMENT_SCHEMA.fieldNames()), buckets)
+    touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    known = corrections.distinct_corrections(tables.read("corrections").where(F.col("bucket").isin(touched)).unionByName(arrived))
+    trips = tables.read("trips").where(F.col("bucket").isin(touched)).select(TRIP_SCHEMA.fieldNames())
+    merged = corrections.merge_state(trips, corrections.latest_trip_adjustments(known))
+    tables.replace({"trips": _bucketed(merged, buckets), "corrections": known})
+
+
+def corrected_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The trips with all corrections merged so far, as :func:`streaming_adjustment_upsert` stores them."""
+    return _corrected_tables(spark, out_dir).read("trips").drop("bucket")
+
+
 def streaming_adjustment_upsert(
-    spark: SparkSession, landing_dir: str, trips: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession, landing_dir: str, trips: DataFrame, out_dir: str, checkpoint_dir: str, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Apply arriving fare corrections to the trip table, keyed by trip_id.
-
-    Each micro-batch is deduplicated and appended to the correction log
-    ``<out>/log`` (one partition per batch; a replay overwrites it), so a
-    micro-batch never touches the large trip table.  The trip table is merged
-    on read: the log is folded into a per-trip state with the
-    order-independent latest-correction rule and joined to the deduplicated
-    trips on ``trip_id``, so an older correction arriving later never wins
-    and a repeated one changes nothing.  After each run, corrections naming no
-    known trip are set aside in ``<out>/unknown``.
+    """Merge arriving fare corrections into a stored trip table, keyed by trip_id.
+
+    The first run stores the deduplicated trips under ``<out>/trips``, in ``buckets``
+    buckets of trip_id.  Each micro-batch then rewrites the buckets whose trips it
+    corrects, see :func:`merge_corrections`; a batch cut short by a failure is completed
+    before the next one.  After each run, corrections of no known trip are set aside in
+    ``<out>/unknown``.
     """
-    log_dir = f"{out_dir}/log"
+    tables = _corrected_tables(spark, out_dir)
+    tables.finish()
+    if tables.read("trips").isEmpty():
+        uncorrected = corrections.latest_trip_adjustments(spark.createDataFrame([], ADJUSTMENT_SCHEMA))
+        tables.replace({"trips": _bucketed(corrections.apply_corrections(trips, uncorrected), buckets)})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(corrections.distinct_corrections(batch), log_dir, batch_id)
+        tables.finish()
+        merge_corrections(tables, batch, buckets)
 
     run_until_caught_up(adjustment_stream(spark, landing_dir).writeStream.foreachBatch(sink), checkpoint_dir)
-    log = read_batches(spark, log_dir, ADJUSTMENT_SCHEMA).drop("batch_id")
-    corrections.unknown_trip_corrections(log, trips).write.mode("overwrite").parquet(f"{out_dir}/unknown")
-    return corrections.apply_corrections(trips, corrections.latest_trip_adjustments(log))
+    merged = corrected_trips(spark, out_dir)
+    unknown = corrections.unknown_trip_corrections(tables.read("corrections").drop("bucket"), merged)
+    unknown.write.mode("overwrite").parquet(f"{out_dir}/unknown")
+    return merged

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from ridelens.sources.schemas import ADJUSTMENT_SCHEMA, ARRIVAL_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 DAY = 86400
 JAN_1_2023 = 1672531200
@@ -57,3 +57,8 @@ def at(day: int, hour: int = 0) -> dt.datetime:
 def lines(spark: SparkSession, values: list[str]) -> DataFrame:
     rows = [(i + 1, "landing/a.csv", i + 1, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, LINE_SCHEMA)
+
+
+def arrivals(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of (trip_id, file_name, landed_at)."""
+    return spark.createDataFrame([(i + 1, trip, file, i + 2, landed) for i, (trip, file, landed) in enumerate(rows)], ARRIVAL_SCHEMA)

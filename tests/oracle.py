@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["rideshare_trips", "taxi_zones", "trip_adjustments", "trip_lines"]
+TABLES = ["rideshare_trips", "taxi_zones", "trip_adjustments", "trip_arrivals", "trip_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -69,7 +69,7 @@ def test_wait_model_beats_the_global_mean_on_held_out_trips(spark, tables_dir):
     assert models.wait_time_prediction(trips, zones).count() == trips.count()
 
 
-def test_wait_model_equals_row_level_backfitting(spark):
+def test_wait_model_equals_the_limit_of_many_sweeps(spark):
     import random
 
     from ridelens.operators.models import WAIT_FACTORS
@@ -82,20 +82,20 @@ def test_wait_model_equals_row_level_backfitting(spark):
                      rng.choice(["Uber", "Lyft"]), float(rng.randint(-1, 600))))
     df = spark.createDataFrame(rows, "pickup_zone string, time_of_day string, weekday int, business string, "
                                      "request_to_pickup double")
-    mean, effects = models.wait_time_model(df, shrinkage=5.0, sweeps=2)
+    mean, effects = models.wait_time_model(df, shrinkage=50.0)
     got = {f: {r.level: r.effect for r in effects[f].collect()} for f in WAIT_FACTORS}
 
     train = [r for r in rows if r[4] >= 0]
     want_mean = sum(r[4] for r in train) / len(train)
     want = {f: {} for f in WAIT_FACTORS}
-    for _ in range(2):
+    for _ in range(300):
         for i, f in enumerate(WAIT_FACTORS):
             sums, counts = {}, {}
             for r in train:
                 others = sum(want[g].get(r[j], 0.0) for j, g in enumerate(WAIT_FACTORS) if g != f)
                 sums[r[i]] = sums.get(r[i], 0.0) + r[4] - want_mean - others
                 counts[r[i]] = counts.get(r[i], 0) + 1
-            want[f] = {k: sums[k] / (counts[k] + 5.0) for k in sums}
+            want[f] = {k: sums[k] / (counts[k] + 50.0) for k in sums}
     assert mean == pytest.approx(want_mean)
     for f in WAIT_FACTORS:
         assert got[f].keys() == want[f].keys()

@@ -32,15 +32,14 @@ def test_monthly_report_aggregates_partially_before_the_shuffle(spark, tables_di
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
 
 
-def test_correction_merge_shuffles_the_trips_once(spark, tables_dir):
+def test_correction_merge_reads_the_trips_once_and_never_sorts_copies(spark, tables_dir):
     from ridelens.operators import corrections
     from ridelens.sources.tables import read_adjustments
 
     merged = corrections.trip_adjustment_upsert(read_trips(spark, tables_dir), read_adjustments(spark, tables_dir))
     plan = _plan(merged)
-    # One exchange on trip_id per side of the join (trips, correction state);
-    # the deduplicated trips are not shuffled a second time.
-    assert plan.count("Exchange hashpartitioning(trip_id") == 2
+    assert plan.count("rideshare_trips.parquet") == 1
+    assert "SortAggregate" not in plan  # copies are collapsed by hashing
 
 
 def test_graph_work_runs_on_pair_counts(spark, tables_dir):
