@@ -14,7 +14,9 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ FILE_TOKENS = 8_000_000
 BLOCK = 512
 MAGIC = b"TOKDAC01"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Encoded pieces that a task remembers before it starts afresh; this bounds memory, not the result.
-KNOWN_PIECES = 400_000
+#: Encoded pieces that a Python worker remembers before it starts afresh, about 100 MB; this bounds memory, not the result.
+KNOWN_PIECES = 600_000
 #: Byte-level tokenizers write printable Latin-1 bytes as they are and the others, in order, as the characters from U+0100 on.
 BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 BYTE_SIGN_OF_SPACE = chr(BYTE_SIGNS[0x20])
@@ -99,8 +101,7 @@ class KnownPieces(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode_piece(self, text: str) -> bytes:
         word = self.WORD.fullmatch(text)
@@ -113,10 +114,15 @@ class KnownPieces(dict):
         # Straight from the tokenizer's merges: having it split the text costs three times as much.
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_SIGNS)
-        ids = [token.id for token in self.model.tokenize(BYTE_SIGN_OF_SPACE + letters if start == " " else letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self.merged(BYTE_SIGN_OF_SPACE + letters if start == " " else letters)
+
+    def merged(self, signs: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(signs)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isalpha():
+            ids = self[piece] = self.merged(BYTE_SIGN_OF_SPACE + piece)
+            return ids
         ids = self[piece] = self.encode_piece(piece[1:] if piece[0] == PieceEncoder.BARE else piece if piece[0] == "\n" else " " + piece)
         return ids
 
@@ -163,6 +169,12 @@ class PieceEncoder:
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The worker's encoder: tasks that follow each other in a worker meet mostly the same words."""
+    return PieceEncoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and write them to token files in ``folder``, in ascending doc_id order.
 
@@ -177,8 +189,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         files.create_dir(root, recursive=True)
-        # Made anew for each task: workers outlive their tasks, and an idle one should hold no memory.
-        encoder = PieceEncoder(tokenizer.value)
+        encoder = piece_encoder(tokenizer.value)
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ends: list[int] = []
@@ -203,7 +214,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                     doc_ids, ends, pieces, total, number = [], [], [], 0, number + 1
         if doc_ids:
             yield flushed()
-        del encoder, pieces
+        del pieces
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
