@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir), works on all rows that the stage
 before it kept, and returns a DataFrame.  Stages but the last return the columns
 of ``documents``.  Their results are stored as Parquet between stages.
+
+All stages read texts whole, whatever their length.  Rows equal in every column share
+a decision; other rows are judged one by one, even under one doc_id.  Further columns
+are kept and may have any name.  No documents give no documents.
 """
 
 from __future__ import annotations
@@ -15,13 +19,13 @@ from ridelens.llm.storage import read_input, stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, a 64-bit hash of the whole row: ids may be null or repeated, and only equal rows share a key."""
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    """(row, row_key): whole rows with a 64-bit hash of each, as ids may be null or repeated; only equal rows share a key."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)).alias("row_key"))
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
     """Rows as operators take them, with the key for an id."""
-    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+    return rows.select(F.col("row_key").alias("doc_id"), "row.text", "row.lang", "row.source")
 
 
 def _once(rows: DataFrame) -> DataFrame:
@@ -31,39 +35,42 @@ def _once(rows: DataFrame) -> DataFrame:
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told."""
+    """Keep documents whose language can be told; that of a null or empty text can't."""
     rows = _keyed(docs)
     found = language.languages_of(_by_key(rows)).where("accepted").select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(found, "row_key", "left_semi").select(docs.columns)
+    return rows.join(found, "row_key", "left_semi").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates: that with the smallest doc_id, ties to the smaller key, null ids last.
+
+    Texts without words are near-duplicates of each other.
+    """
     rows = _keyed(docs)
     found = simhash.near_duplicates(_by_key(rows), simhash.SHINGLE_WORDS, simhash.MAX_BITS).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # null ids last
-    first = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key")
-    return _once(rows.join(first, "row_key", "left_semi")).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "row.doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key")
+    return _once(rows.join(first, "row_key", "left_semi")).select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
+    """Drop documents that hold passages of benchmark items; a null or empty text holds none."""
     rows = _keyed(docs)
     found = decontaminate.benchmark_overlap(_by_key(rows), read_input(spark, tables_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("row.*")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents as often as the mix of sources asks; one taken twice has two rows."""
+    """Take documents as often as the mix of sources asks; one taken twice has two rows.  A null source is a source."""
     rows = _keyed(docs)
     # Equal rows are drawn one by one; which of them is taken makes no difference.
     copies = mixing.mix_sources(_by_key(rows)).groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    taken = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
-    return _once(rows).join(taken, "row_key").select(docs.columns)
+    taken = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("row_key")
+    return _once(rows).join(taken, "row_key").select("row.*")
 
 
 def token_output(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents' token ids to token files and list them."""
+    """Write the documents' token ids to token files and list them; a null or empty text has the end id alone, a null doc_id is -1."""
     return token_files.tokenized(docs)
 
 
