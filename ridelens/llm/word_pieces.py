@@ -4,7 +4,7 @@ A text starts as single characters.  An agenda holds the adjacent pairs that for
 a piece of the vocabulary, best score first and leftmost among equals; the pair on
 top is joined, and its new neighbours enter the agenda, until none is left.
 Characters without a piece become byte pieces.  Each distinct word is merged once
-per task, and the new words of every Arrow batch are checked against the
+by each Python worker, and the new words of every Arrow batch are checked against the
 sentencepiece library, so a vocabulary that follows other rules ends the job
 instead of giving wrong ids.
 """
@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ SPACES_AND_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Runs of digits and signs (ASCII, Latin-1, general punctuation), and runs of anything else, each with the spaces before it.
 OTHERS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
 PARTS = re.compile(f"{SPACE}*(?:[{OTHERS}]+|[^{OTHERS}{SPACE}]+)|{SPACE}+")
-#: Words that a task remembers before it starts afresh; this bounds memory, not the result.
-KNOWN_WORDS = 400_000
+#: Words that a Python worker remembers before it starts afresh, about 100 MB; this bounds memory, not the result.
+KNOWN_WORDS = 600_000
 #: Characters of text that go into one batch of results, if a single text is not longer.
 BATCH_CHARS = 4_000_000
 
@@ -126,6 +127,12 @@ class PieceMerger(dict):
             self.inner.clear()
 
 
+@lru_cache(maxsize=1)
+def piece_merger(model: bytes) -> PieceMerger:
+    """The worker's merger: tasks that follow each other in a worker meet mostly the same words."""
+    return PieceMerger(SentencePieceProcessor(model_proto=model))
+
+
 def lots(texts: list[str | None]) -> Iterator[list[str]]:
     """The texts in runs of at most ``BATCH_CHARS`` characters, or of one text."""
     lot, size = [], 0
@@ -152,8 +159,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = SentencePieceProcessor(model_proto=model.value)
-        merger = PieceMerger(library)
+        merger = piece_merger(model.value)
         for batch in batches:
             at = 0
             for texts in lots(batch.column(1).to_pylist()):
@@ -161,7 +167,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
                 merger.check()
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                decoded = [library.decode(array("i", one).tolist()) if one else "" for one in found]
+                decoded = [merger.library.decode(array("i", one).tolist()) if one else "" for one in found]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), ids, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
                 at += len(texts)
 
