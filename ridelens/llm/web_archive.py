@@ -25,15 +25,17 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/records.idx"
 #: Payloads below this are always stored, as a revisit record would save little.
 LEAST_SHARED_BYTES = 1000
 ARCHIVE_BYTES = 128 << 20
+#: Payloads that are read back at once: so many rows, or so many bytes if that is less.
+READ_ROWS, READ_BYTES = 256, 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_URN = "urn:page:"
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP header, with the payload's length, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{PAGE_URN}{page_id}>", f"WARC-Date: {date}",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{PAGE_URN}{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
@@ -43,7 +45,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, ref
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(data: bytes) -> tuple[int, int, str, str, int | None, bytes | None]:
+def parse_record(data: bytes) -> tuple[int | None, int, str, str, int | None, bytes | None]:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, payload) of one WARC record."""
 
     def fields(head: bytes) -> dict[str, str]:
@@ -52,7 +54,8 @@ def parse_record(data: bytes) -> tuple[int, int, str, str, int | None, bytes | N
     head, _, rest = data.partition(b"\r\n\r\n")
     warc = fields(head)
     http, _, payload = rest[:int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    page = int(warc["WARC-Record-ID"].strip("<>").removeprefix(PAGE_URN))
+    written = warc["WARC-Record-ID"].strip("<>").removeprefix(PAGE_URN)
+    page = int(written) if written else None
     digest = base64.b32decode(warc["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     refers_to = warc.get("WARC-Refers-To")
     if refers_to is None and hashlib.sha1(payload).hexdigest() != digest:
@@ -67,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     Of pages with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, the one
     with the largest page_id is the response and the others revisit it.  A null
     html is an empty payload and a null url is left out.  Rows that repeat a
-    page_id each get a record.  ``date`` is the capture time that records state.
+    page_id each get a record, and so does a null page_id, which is always a response.  ``date`` is the capture time that records state.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                     while row and at < ARCHIVE_BYTES:
                         packed = gzip.compress(record_bytes(*row, date), 5, mtime=0)
                         records.write(packed)
-                        index.append(f"{row[0]} {at} {len(packed)}\n")
+                        index.append(f"{at} {len(packed)}\n")
                         at, row = at + len(packed), next(rows, None)
                 archive.writestr(INDEX, "".join(index))
             yield pa.RecordBatch.from_pydict({"path": [path]})
@@ -112,10 +115,15 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 held = members(file)
                 index, start = held[INDEX], stored_place(file, held[RECORDS])
                 lines = file.read_at(index.size, stored_place(file, index)).decode().split("\n")[:-1]
-                for i in range(0, len(lines), 256):
-                    places = (map(int, line.split(" ")) for line in lines[i:i + 256])
-                    found = [parse_record(gzip.decompress(file.read_at(length, start + at))) for _, at, length in places]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), schema.types, strict=True)], schema=schema)
+                found, size = [], 0
+                for number, line in enumerate(lines, 1):
+                    at, length = map(int, line.split(" "))
+                    record = parse_record(gzip.decompress(file.read_at(length, start + at)))
+                    found.append(record)
+                    size += len(record[-1] or b"")
+                    if len(found) == READ_ROWS or size >= READ_BYTES or number == len(lines):
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), schema.types, strict=True)], schema=schema)
+                        found, size = [], 0
 
     spread = archives.repartition(max(1, archives.count()))
     return spread.mapInArrow(of_batches, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary")

@@ -25,6 +25,13 @@ def test_pages_round_trip(spark, scratch):
         assert got[page].payload == (None if refers_to else payload)
 
 
+def test_pages_without_id(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "READ_BYTES", 1500)
+    frame = spark.createDataFrame([(None, "u", "x" * 1000), (None, "u", "x" * 1000), (4, "u", "x" * 1000)], "page_id bigint, url string, html string")
+    got = web_archive.read_archives(web_archive.write_archives(frame.coalesce(1), scratch), scratch).collect()
+    assert [(r.page_id, r.record_type, len(r.payload)) for r in sorted(got, key=str)] == [(4, "response", 1000)] + [(None, "response", 1000)] * 2
+
+
 def test_empty_table(spark, scratch):
     frame = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert web_archive.read_archives(web_archive.write_archives(frame, scratch), scratch).collect() == []
