@@ -120,7 +120,7 @@ def top_matches(vectors: DataFrame, is_query: str, top: int = TOP) -> DataFrame:
         names = ["query_id", "vec_id", "score"]
         if held.empty or asking.empty:
             return pd.DataFrame({n: pd.Series(dtype="int64") for n in names})
-        found = [(np.frombuffer(i, np.int64), np.frombuffer(v, np.int64).reshape(-1, w)) for i, v, w in zip(held["ids"], held["vectors"], held["width"], strict=True)]
+        found = [(np.frombuffer(i, np.int64), np.frombuffer(v, np.int64).reshape(len(i) // 8, w)) for i, v, w in zip(held["ids"], held["vectors"], held["width"], strict=True)]
         wanted = matrix(list(asking["v"]))
         most, least = (matrix([np.frombuffer(x, np.int64) for x in held[c]]) for c in ("most", "least"))
         highest = products(np.maximum(wanted, 0), most).astype(float) + products(np.minimum(wanted, 0), least)

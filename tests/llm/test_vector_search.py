@@ -28,6 +28,8 @@ def test_matches_equal_a_full_comparison(spark, monkeypatch):
 def test_few_or_no_rows(spark):
     schema = "vec_id bigint, embedding array<float>"
     assert vector_search.top_matches(spark.createDataFrame([], schema), "vec_id = 0").collect() == []
+    none = spark.createDataFrame([(i, []) for i in range(3)], schema)
+    assert sorted(tuple(r) for r in vector_search.top_matches(none, "vec_id = 0").collect()) == [(0, 1, 1, 0), (0, 2, 2, 0)]
     two = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [-2.0])], schema)
     assert [tuple(r) for r in vector_search.top_matches(two, "vec_id = 0").collect()] == [(0, 1, 1, -2048 * 1024)]
 
