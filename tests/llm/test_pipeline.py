@@ -43,6 +43,14 @@ def test_null_and_repeated_ids_lose_no_text(spark, tables_dir):
     assert mixed.count() == drawn.agg(F.sum("copies")).first()[0] > docs.count()
 
 
+def test_further_columns_are_kept_whatever_their_names(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id < 30").withColumns(
+        {name: F.concat(F.lit(name), "doc_id") for name in ("copy", "row_key", "row", "size", "accepted", "component_id")})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stored(stage(spark, docs, tables_dir), "stage")
+        assert kept.columns == docs.columns and not kept.isEmpty() and kept.exceptAll(kept.join(docs, docs.columns, "left_semi")).isEmpty(), name
+
+
 def test_no_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
