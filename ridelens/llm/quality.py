@@ -87,7 +87,9 @@ def score_quality(docs: DataFrame, most: int = FIT_DOCS) -> DataFrame:
     them, those with the lowest hash of their doc_id.  Returns one row per input
     row: doc_id, weak_label (what the rules together say, 0 to 1), score (0 to 1)
     and good (score from 0.5 on).  Null and empty texts have no words and score
-    0; other columns are ignored; an empty table gives an empty result.
+    0; other columns are ignored; an empty table gives an empty result.  Rows without
+    doc_id are scored but never fitted on; if no row has one, the score is 0.5 for
+    every text with words.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
 
@@ -107,8 +109,8 @@ def score_quality(docs: DataFrame, most: int = FIT_DOCS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([text_features(t).tobytes() for t in held]), pa.array(labels, pa.float64())], ["features", "label"])
 
     chosen = stored(texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct(), "quality-sample")
-    rows = texts.join(F.broadcast(chosen), "doc_id").limit(most).mapInArrow(sample, "features binary, label double").toPandas()
-    features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), -1)
+    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(sample, "features binary, label double").limit(most).toPandas()
+    features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), 1 << SLOT_BITS)
     weights, bias = fit_logistic(features, rows["label"].to_numpy(), penalty=1e-5) if len(rows) else (np.zeros(1 << SLOT_BITS), 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

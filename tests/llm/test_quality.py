@@ -1,6 +1,7 @@
 """Weak labels against true labels that the model never sees, and odd rows made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ridelens.llm import quality
 
@@ -30,3 +31,5 @@ def test_odd_rows(spark):
     got = quality.score_quality(docs).collect()
     assert len(got) == 5 and all(r.score == 0 and not r.good for r in got if r.doc_id in (1, 2))
     assert quality.score_quality(docs.limit(0)).collect() == []
+    nameless = quality.score_quality(docs.withColumn("doc_id", F.lit(None).cast("bigint"))).collect()
+    assert sorted(r.score for r in nameless) == [0, 0, 0, 0.5, 0.5]
