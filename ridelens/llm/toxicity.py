@@ -28,6 +28,8 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: and of reading white space, or a sign that resembles a letter, as a gap between words.
 AS_SIGN, AGAIN, GAP, BREAK, SIGN_BREAK = -1.0, -5.0, -0.5, -2.0, -6.0
 
+#: The model is fitted on so many labelled documents at most, and weighs the so many words
+#: and word beginnings that tell the labels apart best, of those in ``LEAST_DOCS`` of them or more.
 FIT_DOCS = 12_000
 FEATURES = 2000
 LEAST_DOCS = 4
@@ -185,8 +187,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic) and predicted (1 from 0.5 on).  Only the text is scored; null and empty
     texts get the score of a text without known words.  Labels other than 0 and 1
     are ignored.  Without labels of both kinds all scores are next to 0, or next
-    to 1 if only toxic rows are known.
+    to 1 if only toxic rows are known.  Other columns are ignored, and texts of any
+    length are read whole.
     """
+    docs, labels = docs.select("doc_id", "text"), labels.select("doc_id", "toxic")
     model = character_model(docs)
     wanted, weights, bias = fit(docs, labels, model)
     packed = docs.sparkSession.sparkContext.broadcast((model, wanted, weights))

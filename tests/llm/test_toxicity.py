@@ -1,6 +1,7 @@
 """Restored spelling and held-out accuracy; the disguised words are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,41 @@ def test_disguised_words_are_restored(documents):
         assert toxicity.restore(written, model) == plain
 
 
+def test_restored_text_is_the_likeliest_reading(documents):
+    """Every reading of short words is tried, and none may score better."""
+    model, rng = toxicity.character_model(documents), random.Random(3)
+
+    def score(written: str, reading: tuple) -> float:
+        a, b, total, before = 0, 0, 0.0, ""
+        for sign, (letter, cost) in zip(written, reading, strict=True):
+            total += cost
+            if letter:
+                c = 0 if letter == " " else ord(letter) - 96
+                total += model[a, b, c]
+                a, b = b, c
+            before = sign
+        return total + model[a, b, 0]
+
+    def readings(written: str) -> list[list[tuple]]:
+        found, before = [], ""
+        for sign in written:
+            again = [("", toxicity.AGAIN)] * (sign == before)
+            if sign in toxicity.LOOKALIKES:
+                found.append([(c, toxicity.AS_SIGN) for c in toxicity.LOOKALIKES[sign]] + [(" ", toxicity.SIGN_BREAK)] + again)
+            elif sign.isalpha():
+                found.append([(sign, 0.0)] + again)
+            else:
+                found.append([("", toxicity.GAP), (" ", toxicity.BREAK if sign == " " else toxicity.GAP)])
+            before = sign
+        return found
+
+    for _ in range(150):
+        written = "".join(rng.choice("aest0113$.  ") for _ in range(rng.randrange(1, 8)))
+        every = [(score(written, reading), "".join(letter for letter, _ in reading)) for reading in product(*readings(written))]
+        best = max(every)[0]
+        assert toxicity.restore(written, model) in {text for value, text in every if value > best - 1e-9}, written
+
+
 def test_held_out_labels_and_disguises(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
@@ -45,7 +81,7 @@ def test_disguised_texts_score_like_plain_ones(spark):
     texts = [" ".join(rng.choices(calm, k=30) + ["stupid", "moron"] * (i % 4 == 0)) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
     probes = {1000: "river st00pid stupid moron", 1001: "river stone m0r0n garden s t u p i d paper", 1002: "river stone garden", 1003: None, 1004: "", 1005: "x" * 300_000}
-    docs = spark.createDataFrame([*enumerate(texts), *probes.items(), (1002, probes[1002])], "doc_id bigint, text string").withColumn("score", F.lit("x"))
+    docs = spark.createDataFrame([*enumerate(texts), *probes.items(), (1002, probes[1002])], "doc_id bigint, text string").withColumns({"score": F.lit("x"), "toxic": F.lit("x")})
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
     assert [got[i] for i in probes] == [1, 1, 0, 0, 0, 0]
     assert toxicity.score_toxicity(docs, labels.limit(0)).agg(F.max("score")).first()[0] < 0.01
