@@ -37,3 +37,22 @@ def test_few_or_no_rows(spark):
 def test_products_beyond_exact_doubles():
     a = np.array([[2**40 + 1, 3]])
     assert vector_search.products(a, np.array([[2**20, 1], [2**40, 0]])).tolist() == [[2**60 + 2**20 + 3, 2**63 - 1]]
+
+
+def test_queries_skip_tiles_out_of_reach(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(0, 1, (8, 16))
+    rows = [(i, [float(x) for x in centres[i % 8] + rng.normal(0, 0.05, 16)]) for i in range(1600)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    blocks = vector_search.vector_blocks(frame, "vec_id % 50 = 0", block_rows=20, tile_blocks=2)
+    tiles = blocks.select("tile").distinct().count()
+    asked = vector_search.tiles_in_reach(blocks, page_tiles=7, lot_queries=10)
+    assert asked.select("vec_id").distinct().count() == 32
+    assert tiles >= 40 and asked.count() < 32 * tiles / 3
+
+
+def test_bounds_hold_for_numbers_beyond_exact_doubles():
+    rng = np.random.default_rng(4)
+    rows, queries = (rng.integers(-2**29, 2**29, (40, 5)) for _ in range(2))
+    bounds = vector_search.highest_scores(queries, rows.max(axis=0)[None], rows.min(axis=0)[None])[:, 0]
+    assert all(int(b) >= int(s) for b, s in zip(bounds, vector_search.products(queries, rows).max(axis=1), strict=True))
