@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import corrections, history, reports, restatement
+from ridelens.operators import corrections, history, pay_audit, reports, restatement
 from ridelens.session import scratch_path
 from ridelens.sources.tables import read_adjustments, read_arrivals, read_trips
 
@@ -59,3 +59,8 @@ def trip_fare_history(spark: SparkSession, tables_dir: str, out_dir: str | None
 def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trips, profit and earnings as known at the month's close and now."""
     return restatement.month_close_restatement(read_trips(spark, tables_dir), read_arrivals(spark, tables_dir), read_adjustments(spark, tables_dir))
+
+
+def trip_pay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose corrected driver pay doesn't fit their distance and ride time."""
+    return pay_audit.trip_pay_audit(read_trips(spark, tables_dir), read_adjustments(spark, tables_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import approx, models, ranking, reports
+from ridelens.operators import approx, comparison, models, ranking, reports
 from ridelens.operators.enrich import enrich_trips, prepared_zones, with_service_date, zone_lookup
 from ridelens.operators.enrich import zone_key_check as _zone_key_check
 from ridelens.operators.series import series_for_business as _series_for_business
@@ -223,3 +223,13 @@ def borough_service_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_wait_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone routes with at least 20 timed trips whose mean wait is 1.25x their borough's."""
     return ranking.route_wait_outliers(*_tz(spark, tables_dir), min_trips=20, ratio=1.25)
+
+
+def platform_like_for_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lyft's fares, pay, profit and waits beside Uber's on the same routes and periods."""
+    return comparison.platform_like_for_like(read_trips(spark, tables_dir))
+
+
+def profit_change_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in profit by volume, route mix and profit per trip."""
+    return comparison.profit_change_breakdown(*_tz(spark, tables_dir))
