@@ -76,6 +76,17 @@ def daily_borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def last_usual_date(counts: DataFrame) -> dt.date | None:
+    """The latest service date with at least a tenth of the trips of a usual day; later ones are mistakes in single trips.
+
+    A usual day has the mean number of trips, each trip counting its own day, so that
+    many dates with hardly any trips do not lower it.
+    """
+    days = counts.groupBy("service_date").agg(F.sum("trips").alias("trips"))
+    usual = days.agg((F.sum(F.col("trips") * F.col("trips")) / F.sum("trips")).alias("usual"))
+    return days.join(F.broadcast(usual)).where(F.col("trips") >= F.col("usual") / 10).agg(F.max("service_date")).first()[0]
+
+
 def daily_demand_forecast(
     trips: DataFrame,
     zones: DataFrame,
@@ -86,7 +97,7 @@ def daily_demand_forecast(
 ) -> DataFrame:
     """Forecast daily trips per pickup borough for ``horizon_days`` after ``as_of``.
 
-    ``as_of`` defaults to the last service date in the data.  The forecast is
+    ``as_of`` defaults to the last usual service date, see :func:`last_usual_date`.  The forecast is
     ``level x weekday factor``, both from the whole history up to ``as_of``:
     the level is the borough's mean daily trips, the factor the weekday's mean
     over the overall mean.  Older days weigh less, by half per half-life, so a
@@ -95,7 +106,7 @@ def daily_demand_forecast(
     """
     checkpoint_root(trips.sparkSession)
     counts = daily_borough_counts(trips, zones).checkpoint()
-    end_date = as_of or counts.agg(F.max("service_date")).first()[0]
+    end_date = as_of or last_usual_date(counts)
     known = counts.where(F.col("service_date") <= F.lit(end_date).cast("date"))
     first = known.agg(F.min("service_date")).first()[0]
     if first is None:

@@ -53,7 +53,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def batch_partition(out_dir: str, batch_id: int) -> str:
+def batch_partition(out_dir: str, batch_id: int | str) -> str:
     return f"{out_dir}/{BATCH_COLUMN}={batch_id}"
 
 
@@ -72,6 +72,13 @@ def written_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batch partitions in ``folder``, from one listing that opens none of them."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(batch_partition(folder, "*"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getName().partition("=")[2]) for status in found or [])
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """All written batch partitions with ``batch_id``; empty (same schema) when none exist."""
     found = written_batches(spark, out_dir)
@@ -126,29 +133,31 @@ def latest_per_key(
 
     With ``upto``, only changes of batches up to ``upto`` and snapshots of
     earlier batches are read, which is what the compaction of batch ``upto``
-    needs (a replayed batch never reads the snapshot it is rewriting).  Before
-    any batch has been written the result is empty, with ``schema``.
+    needs (a replayed batch never reads the snapshot it is rewriting).  Changes
+    older than the snapshot are not opened, so they may be deleted or archived.
+    Before any batch has been written the result is empty, with ``schema``.
     """
-    changes = written_batches(spark, f"{out_dir}/changes")
-    if changes is None:
-        if schema is None:
-            raise ValueError(f"no batch written under {out_dir} and no schema given")
-        return spark.createDataFrame([], schema)
-    if upto is not None:
-        changes = changes.where(F.col(BATCH_COLUMN) <= upto)
-    snapshot_dir = f"{out_dir}/snapshots"
-    snapshots = written_batches(spark, snapshot_dir)
+    change_dir, snapshot_dir = f"{out_dir}/changes", f"{out_dir}/snapshots"
     last = None
+    snapshots = written_batches(spark, snapshot_dir)
     if snapshots is not None:
         if upto is not None:
             snapshots = snapshots.where(F.col(BATCH_COLUMN) < upto)
         # The max over the partition column reads no data columns.
         last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
     if last is not None:
-        base = spark.read.option("basePath", snapshot_dir).parquet(f"{snapshot_dir}/{BATCH_COLUMN}={last}")
-        combined = base.unionByName(changes.where(F.col(BATCH_COLUMN) > last))
+        combined = spark.read.option("basePath", snapshot_dir).parquet(batch_partition(snapshot_dir, last))
+        later = [batch_partition(change_dir, n) for n in batch_ids(spark, change_dir) if n > last and (upto is None or n <= upto)]
+        if later:
+            combined = combined.unionByName(spark.read.schema(combined.schema).option("basePath", change_dir).parquet(*later))
     else:
-        combined = changes
+        combined = written_batches(spark, change_dir)
+        if combined is None:
+            if schema is None:
+                raise ValueError(f"no batch written under {out_dir} and no schema given")
+            return spark.createDataFrame([], schema)
+        if upto is not None:
+            combined = combined.where(F.col(BATCH_COLUMN) <= upto)
     values = [c for c in combined.columns if c not in keys and c != BATCH_COLUMN]
     latest = combined.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

@@ -54,6 +54,14 @@ def test_an_idle_borough_still_gets_a_forecast(spark):
     assert len(brooklyn) == 7 and 0 < sum(brooklyn) < 1
 
 
+def test_a_trip_dated_far_ahead_does_not_move_the_forecast(spark):
+    dates = [d for d in range(30) for _ in range(20)] + [3650]
+    trips = fx.trips(spark, [{"date": fx.JAN_1_2023 + d * fx.DAY, "pickup_location": "7"} for d in dates])
+    got = models.daily_demand_forecast(trips, fx.standard_zones(spark), horizon_days=7).collect()
+    assert min(r.forecast_date for r in got) == dt.date(2023, 1, 31)
+    assert [r.forecast_trips for r in got] == pytest.approx([20.0] * 7)
+
+
 def test_wait_model_beats_the_global_mean_on_held_out_trips(spark, tables_dir):
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
     features = models.wait_features(trips, zones).where(F.col("request_to_pickup") >= 0)

@@ -92,7 +92,9 @@ def test_compaction_of_a_replayed_batch_rewrites_its_snapshot(spark, scratch):
     write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), f"{out}/changes", 1)
     for _ in range(2):  # the second pass stands for a replay of batch 1
         write_batch(latest_per_key(spark, out, ["k"], upto=1), f"{out}/snapshots", 1)
-    got = sorted(tuple(r) for r in latest_per_key(spark, out, ["k"]).collect())
+    current = latest_per_key(spark, out, ["k"])
+    assert not any("changes/batch_id=0" in file or "changes/batch_id=1" in file for file in current.inputFiles())
+    got = sorted(tuple(r) for r in current.collect())
     assert got == [("a", 5), ("b", 2)]
 
 
