@@ -3,7 +3,7 @@
 A text's letters give a likelihood for each language.  How languages are spread
 over the documents of a host, its domain and its address suffix is learned from
 these likelihoods by grouped sums, each level smoothed towards the one above it,
-and serves as the prior.  A language declared in the text's markup counts as one
+and serves as the prior; a document's own likelihood is left out of it.  A language declared in the text's markup counts as one
 more observation.  Bayes' rule combines the three.
 """
 
@@ -66,11 +66,15 @@ def _normal(scores: Column) -> Column:
     return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, x: a + x))
 
 
-def _smoothed(own: DataFrame, above: DataFrame, level: str, n: int) -> DataFrame:
-    """Priors of ``own``'s groups (columns n, c0...), with ``above`` (columns ``level``, prior) as ``SMOOTHING`` more documents."""
-    total = F.col("n") + SMOOTHING
-    joined = own.join(above.withColumnRenamed("prior", "upper"), level)
-    return joined.withColumn("prior", F.array(*((F.col(f"c{i}") + SMOOTHING * F.col("upper")[i]) / total for i in range(n)))).drop("upper", "n", *(f"c{i}" for i in range(n)))
+def _prior(levels: Column, own: Column, n: int) -> Column:
+    """The share of each language among a document's neighbours, without the document's ``own`` probabilities.
+
+    ``levels`` hold n documents and their summed probabilities, from all hosts down to
+    the document's.  Each level takes the one above it as ``SMOOTHING`` more documents.
+    """
+    others = F.lit(SMOOTHING - 1)
+    return F.aggregate(levels, F.array(*[F.lit(1.0 / n)] * n), lambda upper, level: F.transform(
+        upper, lambda share, i: (F.get(level["sums"], i) - F.get(own, i) + SMOOTHING * share) / (level["n"] + others)))
 
 
 def identify_languages(docs: DataFrame, languages: list[str], log_probs: np.ndarray) -> DataFrame:
@@ -103,22 +107,21 @@ def identify_languages(docs: DataFrame, languages: list[str], log_probs: np.ndar
                        F.encode("text", "UTF-8").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     read = stored(rows.mapInArrow(likelihoods, "doc_id bigint, host string, declared string, text_score array<double>, lettered boolean"), "language-evidence")
 
-    def sums(of: DataFrame, *by: str) -> DataFrame:
-        return of.groupBy(*by).agg(F.sum("n").alias("n"), *(F.sum(f"c{i}").alias(f"c{i}") for i in range(n)))
-
-    likely = read.where("lettered").withColumn("p", _normal(F.col("text_score")))
-    hosts = stored(likely.groupBy("host").agg(F.count("*").cast("double").alias("n"), *(F.sum(F.col("p")[i]).alias(f"c{i}") for i in range(n)))
-                   .withColumn("domain", F.substring_index("host", ".", -2))
-                   .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise("")).withColumn("top", F.lit(0)), "language-hosts")
-    even = hosts.sparkSession.createDataFrame([(0, [1.0 / n] * n)], "top int, prior array<double>")
-    everywhere = _smoothed(sums(hosts, "top"), even, "top", n)
-    suffixes = _smoothed(sums(hosts, "top", "suffix"), everywhere, "top", n).drop("top")
-    domains = _smoothed(sums(hosts, "suffix", "domain"), suffixes, "suffix", n).drop("suffix")
-    priors = _smoothed(hosts.drop("suffix", "top"), domains, "domain", n).select("host", "prior")
+    def level(of: DataFrame, *by: str) -> DataFrame:
+        sums = F.array(*(F.sum(F.col("sums")[i]) for i in range(n)))
+        return of.groupBy(*by).agg(F.struct(F.sum("n").alias("n"), sums.alias("sums")).alias("_".join(["of", *by])))
+
+    likely = read.where("lettered").select("host", F.lit(1.0).alias("n"), _normal(F.col("text_score")).alias("sums"))
+    hosts = stored(level(likely, "host").select("host", "of_host.*").withColumn("top", F.lit(0)).withColumn("domain", F.substring_index("host", ".", -2))
+                   .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise("")), "language-hosts")
+    around = hosts.withColumn("of_host", F.struct("n", "sums"))
+    for by in ("top", "suffix", "domain"):
+        around = around.join(level(hosts, by), by)
+    priors = around.select("host", F.array("of_top", "of_suffix", "of_domain", "of_host").alias("levels"))
     other = float(np.log((1 - DECLARED_RIGHT) / max(1, n - 1)))
     declared = [F.when(~F.col("declared").isin(languages) | F.col("declared").isNull(), 0.0).when(F.col("declared") == x, float(np.log(DECLARED_RIGHT))).otherwise(other) for x in languages]
     score = F.array(*(F.col("text_score")[i] + F.log(F.col("prior")[i]) + declared[i] for i in range(n)))
-    judged = (read.join(priors, "host", "left").withColumn("p", _normal(score)).withColumn("best", F.array_max("p"))
+    judged = (read.join(priors, "host", "left").withColumn("prior", _prior(F.col("levels"), _normal(F.col("text_score")), n)).withColumn("p", _normal(score)).withColumn("best", F.array_max("p"))
               .withColumn("accepted", F.col("lettered") & (F.coalesce("best", F.lit(0.0)) >= LEAST_CERTAIN)))
     named = F.array(*map(F.lit, languages))[F.array_position("p", F.col("best")).cast("int") - 1]
     return judged.select("doc_id", F.when(F.col("accepted"), named).alias("language"),

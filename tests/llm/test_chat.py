@@ -1,5 +1,6 @@
 """Chat records of several layouts, formatted and read back; all turns are made up for the tests."""
 
+import hashlib
 import json
 
 import pytest
@@ -29,8 +30,13 @@ def test_layouts_round_trip(spark):
     turns = chat.canonical_turns(spark.createDataFrame(rows, "conv_id bigint, record string, turns string"))
     layouts = [(r.conv_id, r.layout) for r in turns.collect()]
     assert len(layouts) == len(rows) and {i for i, layout in layouts if layout is None} == {len(RECORDS) - 1, 100, 101}
-    got = {r.conv_id: r for r in chat.read_chats(chat.format_chats(turns)).collect()}
+    chats = chat.read_chats(chat.format_chats(turns))
+    got = {r.conv_id: r for r in chats.collect()}
+    digests = {r.conv_id: tuple(r)[1:5] for r in chat.chat_digest(chats).collect()}
     for i, (_, expected) in enumerate(RECORDS):
+        lines = "".join(f"{role}\n{text}\n" for role, text in expected or [])
+        trained = "".join(text for role, text in expected or [] if role == "assistant")
+        assert digests[i] == (len(expected or []), hashlib.sha256(lines.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest())
         assert [tuple(t) for t in got[i].turns] == (expected or [])
         assert got[i].loss_text == "".join(text for role, text in expected or [] if role == "assistant")
         assert got[i].formatted.count("<|im_start|>") == len(expected or [])
