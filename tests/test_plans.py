@@ -39,7 +39,8 @@ def test_correction_merge_reads_the_trips_once_and_never_sorts_copies(spark, tab
     merged = corrections.trip_adjustment_upsert(read_trips(spark, tables_dir), read_adjustments(spark, tables_dir))
     plan = _plan(merged)
     assert plan.count("rideshare_trips.parquet") == 1
-    assert "SortAggregate" not in plan  # copies are collapsed by hashing
+    # Copies are collapsed by hashing: nothing between the trips' scan and the result sorts them.  The corrections are sorted.
+    assert "Sort" not in plan[:plan.index("rideshare_trips.parquet")]
 
 
 def test_graph_work_runs_on_pair_counts(spark, tables_dir):
