@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators import graph, pagerank as pr, regions
+from ridelens.operators import graph, gravity, pagerank as pr, regions, repositioning
 from ridelens.session import scratch_path
 from ridelens.sources.tables import read_trips, read_zones
 
@@ -60,6 +60,16 @@ def zone_travel_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.travel_regions(vertices, graph.pair_counts(edges, vertices))
 
 
+def zone_gravity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per zone pair beside those expected from how busy and how far apart the zones are."""
+    return gravity.zone_gravity_model(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def driver_repositioning_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's empty drives to zones that lack drivers, with the fewest miles."""
+    return repositioning.driver_repositioning_plan(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
 def top_pagerank_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest-ranked zones."""
     return pr.top_pagerank(zone_pagerank(spark, tables_dir), k=5)
