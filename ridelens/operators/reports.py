@@ -203,11 +203,6 @@ def time_of_day_mix_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(per_borough))
 
 
-def trips_between_boroughs(trips: DataFrame, zones: DataFrame, src: str = "Brooklyn", dst: str = "Staten Island") -> DataFrame:
-    """Every trip from borough ``src`` to borough ``dst`` (exact match), with its pickup zone."""
-    return borough_pair_trips(trips, zones, src, dst)
-
-
 def borough_pair_trips(trips: DataFrame, zones: DataFrame, src: str = "Brooklyn", dst: str = "Staten Island") -> DataFrame:
     """Every trip from borough ``src`` to borough ``dst``, with its pickup zone."""
     z = prepared_zones(zones)
