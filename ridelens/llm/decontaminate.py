@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.storage import read_input, stored
+from ridelens.llm.storage import beside, fits_broadcast, read_input, stored
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
@@ -105,8 +105,11 @@ def shared_passages(docs: DataFrame, filled: tuple[np.ndarray, np.ndarray], size
     return rows.mapInArrow(of_batches, "doc_id bigint, n_words bigint, passages array<string>")
 
 
-def window_hits(passages: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """(passage, window, start, n) where a window occurs; ``passages`` has each text once, with its ``copies``."""
+def window_hits(passages: DataFrame, windows: DataFrame, sizes: list[int], few_windows: bool) -> DataFrame:
+    """(passage, window, start, n) where a window occurs; ``passages`` has each text once, with its ``copies``.
+
+    The passages' shingles take many times the room of the passages, so only the windows may be broadcast.
+    """
     around = WINDOW_WORDS - 1
     placed = None
     for size in sizes:
@@ -118,11 +121,12 @@ def window_hits(passages: DataFrame, windows: DataFrame, sizes: list[int]) -> Da
                       F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, 2 * around + size).alias("near")))
         placed = at if placed is None else placed.unionByName(at)
     frequency = placed.groupBy("shingle").agg(F.sum("copies").alias("frequency"))
-    rarest = (windows.select("window", "n", F.posexplode("shingles").alias("offset", "shingle")).join(frequency, "shingle")
+    shingles = windows.select("window", "n", F.posexplode("shingles").alias("offset", "shingle"))
+    rarest = (frequency.join(beside(shingles, few_windows), "shingle")
               .groupBy("window", "n").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("prefix"))
               .select("window", "n", "prefix.shingle", "prefix.offset"))
     first = F.col("lead") - F.col("offset")
-    return (placed.join(rarest, "shingle")
+    return (placed.join(beside(rarest, few_windows), "shingle")
             .where((first >= 0) & (first + F.col("n") <= F.size("near")))
             .where(F.concat_ws(" ", F.slice("near", first + 1, F.col("n"))) == F.col("window"))
             .select("passage", "window", (F.col("at") - F.col("offset")).alias("start"), "n"))
@@ -141,10 +145,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stored(item_windows(benchmark), "benchmark-windows")
     shape = windows.agg(F.min("n"), F.collect_set(F.least("n", F.lit(SHINGLE_WORDS)))).first()
     shortest, sizes = shape[0] or 1, sorted(shape[1])
+    few_windows = fits_broadcast(windows)
     filled = (windows.select(F.explode("slots").alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
     marked = stored(
-        shared_passages(docs, (filled["at"].to_numpy(np.int64), filled["bits"].to_numpy(np.int64)), sizes, shortest)
+        shared_passages(docs, (filled["at"].to_numpy(), filled["bits"].to_numpy()), sizes, shortest)
         .withColumn("row", F.monotonically_increasing_id()), "passages")
     counts = marked.select("row", "doc_id", "n_words")
     held = marked.select("row", F.explode("passages").alias("passage"))
@@ -152,12 +157,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = held.select("passage", F.lit("").alias("window"), F.lit(0).alias("start"), F.lit(0).alias("n")).where("false")
     else:
         hits = stored(window_hits(held.groupBy("passage").agg(F.count("*").alias("copies")),
-                                  windows.dropDuplicates(["window"]), sizes), "window-hits")
+                                  windows.dropDuplicates(["window"]), sizes, few_windows), "window-hits")
     covered = hits.groupBy("passage").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("n") - 1))))).alias("hit"))
-    items = (hits.select("passage", "window").distinct().join(windows.select("window", "item_id"), "window")
+    items = (hits.select("passage", "window").distinct().join(beside(windows.select("window", "item_id"), few_windows), "window")
              .groupBy("passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
-    of_row = (held.join(covered.join(items, "passage"), "passage").groupBy("row")
+    found = stored(covered.join(beside(items, False), "passage"), "passages-hit")
+    of_row = (held.join(beside(found, fits_broadcast(found)), "passage").groupBy("row")
               .agg(F.sum("hit").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     n_hit, listed = F.coalesce("n_hit", F.lit(0)).cast("bigint"), F.coalesce("items", F.array().cast("array<string>"))
     return counts.join(of_row, "row", "left").select(

@@ -12,6 +12,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.session import scratch_path
 from ridelens.sources.tables import table_path
@@ -32,6 +33,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows up to this size, written as text, may pass through the driver to every executor.
+BROADCAST_BYTES = 8 << 20
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows of ``df`` are small enough to be broadcast, by their texts' true size.
+
+    Spark guesses from file sizes, and files hold a repeated text only once.
+    """
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns]
+    return (df.agg(F.sum(sum(widths[1:], widths[0]))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def beside(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` as a side of a join: broadcast if ``small``, else never."""
+    return F.broadcast(df) if small else df.hint("merge")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """URI of a new folder for binary files that tasks write."""
     path = scratch_path(spark, name)
