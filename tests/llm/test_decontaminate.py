@@ -52,3 +52,12 @@ def test_empty_tables(spark):
     nothing = hashlib.sha256(b"").hexdigest()
     assert overlap(spark, [(1, "a b")], []) == [(1, 2, 0, 0, nothing, False)]
     assert overlap(spark, [], [(1, "a b")]) == []
+
+
+def test_passages_are_not_sent_to_every_machine(spark, scratch):
+    passage = " ".join(f"word{i}" for i in range(3000))
+    spark.range(500).selectExpr("id AS doc_id", f"'{passage}' AS text").write.parquet(f"{scratch}/docs")  # 14 MB of text in a small file
+    found = decontaminate.benchmark_overlap(spark.read.parquet(f"{scratch}/docs"), spark.createDataFrame([(1, passage)], "item_id bigint, text string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan  # the documents' side is on the left
+    assert found.where("n_hit = 3000").count() == 500
