@@ -12,7 +12,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 from ridelens.functions.dates import service_date
 from ridelens.operators import arrivals
 from ridelens.operators.enrich import enrich_trips, require_unique_zone_keys
-from ridelens.operators.quality import dedup_trips
 from ridelens.session import broadcast_if_bounded, scratch_path, stored
 from ridelens.sources.partitions import PartitionedTables
 from ridelens.sources.schemas import TRIP_SCHEMA, ZONE_ATTRIBUTES
@@ -45,13 +44,15 @@ def refresh_trip_partitions(trips: DataFrame, landed: DataFrame, zones: DataFram
     new = landed.join(tables.read("loaded_files").select("file_name").distinct(), "file_name", "left_anti")
     if new.isEmpty():
         return False
-    one = dedup_trips(trips).withColumn("service_date", service_date("date"))
-    delivered = stored(new.join(one.select("trip_id", "service_date"), "trip_id", "left").groupBy("file_name", "service_date")
+    dated = trips.withColumn("service_date", service_date("date"))
+    delivered = stored(new.join(dated.select("trip_id", "service_date").distinct(), "trip_id", "left").groupBy("file_name", "service_date")
                        .agg(F.max("landed_at").alias("landed_at")).withColumn("load", F.lit(uuid.uuid4().hex)), "loaded-files")
     dates = broadcast_if_bounded(delivered.select("service_date").distinct())
-    arriving = enrich_trips(one.join(new.select("trip_id").distinct(), "trip_id", "left_semi"), zones)
     held = tables.read("trips").join(dates, "service_date", "left_semi")
-    tables.replace({"trips": held.unionByName(arriving).dropDuplicates(["trip_id"]), "loaded_files": delivered})
+    # All by trip_id and before zones widen the rows, so that the trips are shuffled once.
+    arriving = (dated.join(new.select("trip_id").distinct(), "trip_id", "left_semi").dropDuplicates(["trip_id"])
+                .join(held.select("trip_id").hint("merge"), "trip_id", "left_anti"))
+    tables.replace({"trips": held.unionByName(enrich_trips(arriving, zones)), "loaded_files": delivered})
     return True
 
 

@@ -79,3 +79,21 @@ def test_merging_a_batch_again_changes_nothing(spark, scratch):
     merged = corrections.trip_adjustment_upsert(trips, late.unionByName(early))
     stored = jobs.corrected_trips(spark, f"{scratch}/out")
     assert stored.count() == 20 and stored.exceptAll(merged).isEmpty()
+
+
+def test_a_refresh_compares_trips_by_id_alone(spark, scratch, monkeypatch):
+    trips, landed, zones = _tables(spark)
+    plans = []
+    replace = partitions.PartitionedTables.replace
+
+    def planned(self, rows):
+        plans.append(rows["trips"]._jdf.queryExecution().sparkPlan().toString())
+        replace(self, rows)
+
+    monkeypatch.setattr(partitions.PartitionedTables, "replace", planned)
+    for last in ("file-1", "file-4"):
+        stored_trips.refresh_trip_partitions(trips, landed.where(F.col("file_name") <= last), zones, scratch)
+    for plan in plans:
+        keys = {k for line in plan.splitlines() if "Aggregate(" in line for k in line.partition("keys=[")[2].partition("]")[0].split(", ")}
+        assert {k.partition("#")[0] for k in keys}.isdisjoint({"business", "passenger_fare"})
+    assert stored_trips.stored_trips(spark, scratch).count() == 11
