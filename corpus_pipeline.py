@@ -37,7 +37,8 @@ def _once(rows: DataFrame) -> DataFrame:
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told; that of a null or empty text can't."""
     rows = _keyed(docs)
-    found = language.languages_of(_by_key(rows)).where("accepted").select(F.col("doc_id").alias("row_key")).distinct()
+    # Stored first: a filter moved into the formulas for the languages' shares would work them out many times.
+    found = stored(language.languages_of(_by_key(rows)), "languages").where("accepted").select(F.col("doc_id").alias("row_key")).distinct()
     return rows.join(found, "row_key", "left_semi").select("row.*")
 
 

@@ -41,7 +41,7 @@ def fit_text_model(docs: DataFrame, most: int = FIT_DOCS) -> tuple[list[str], np
     share = F.least(F.lit(1.0), most / F.count("*"))
     highest = F.when(share == 1, F.lit(2**63 - 1)).otherwise(F.greatest(F.min("hash"), (share * 2.0**64 - 2.0**63).cast("bigint")))
     limits = known.groupBy("lang").agg(highest.alias("highest"))  # a row for each language
-    sample = known.join(F.broadcast(limits), "lang").where("hash <= highest").select("lang", F.encode("text", "UTF-8"))
+    sample = known.join(F.broadcast(limits), "lang").where("hash <= highest").select("lang", F.col("text").cast("binary"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, languages: list[str], log_probs: np.ndar
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in batch.column(3).to_pylist():
+            for text in (t.as_py() for t in batch.column(3)):
                 counts = trigram_counts((text or b"").lower(), SLOT_BITS)
                 total = counts.sum()
                 seen = np.flatnonzero(counts)
@@ -103,8 +103,11 @@ def identify_languages(docs: DataFrame, languages: list[str], log_probs: np.ndar
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64())), batch.column(4)], ["doc_id", "host", "declared", "text_score", "lettered"])
 
     host = F.lower(F.regexp_extract(F.coalesce("source", F.lit("")), HOST, 1))
-    rows = docs.select(F.col("doc_id").cast("bigint"), host.alias("host"), F.lower(F.regexp_extract("text", MARKUP, 1)).alias("declared"),
-                       F.encode("text", "UTF-8").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    # A pattern decodes the text it reads, so whole texts meet one only where they have to.
+    declared = F.when(F.contains("text", F.lit("<")), F.lower(F.regexp_extract("text", MARKUP, 1))).otherwise("")
+    lettered = F.substring("text", 1, 100).rlike(r"\p{L}") | F.col("text").rlike(r"\p{L}")
+    rows = docs.select(F.col("doc_id").cast("bigint"), host.alias("host"), declared.alias("declared"),
+                       F.col("text").cast("binary").alias("text"), F.coalesce(lettered, F.lit(False)).alias("lettered"))
     read = stored(rows.mapInArrow(likelihoods, "doc_id bigint, host string, declared string, text_score array<double>, lettered boolean"), "language-evidence")
 
     def level(of: DataFrame, *by: str) -> DataFrame:

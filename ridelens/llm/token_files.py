@@ -175,6 +175,12 @@ def piece_encoder(tokenizer: str) -> PieceEncoder:
     return PieceEncoder(tokenizer)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the machine, as Spark keeps its Python workers for later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and write them to token files in ``folder``, in ascending doc_id order.
 
@@ -215,8 +221,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         if doc_ids:
             yield flushed()
         del pieces
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_memory()
 
     rows = (docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
@@ -230,6 +235,8 @@ def read_tokens(token_files: DataFrame, folder: str) -> DataFrame:
     names = ["doc_id", "start", "n_tokens", "ids_crc32"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_encoder.cache_clear()  # all texts are written by now
+        _release_memory()
         files, _ = open_folder(folder)
         for path, start in (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
             with files.open_input_file(path) as file:
