@@ -35,14 +35,24 @@ def _run(spark: SparkSession, path: str) -> str | None:
 
 
 class PartitionedTables:
-    """Tables under one folder: ``tables`` gives each one's schema and partition column."""
+    """Tables under one folder: ``tables`` gives each one's schema and partition column, None for tables stored whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, tuple[StructType | str, str]]):
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, tuple[StructType | str, str | None]]):
         self.spark, self.folder, self.tables = spark, folder.rstrip("/"), tables
 
     def read(self, name: str) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/{name}", self.tables[name][0])
 
+    def read_whole(self, name: str) -> DataFrame:
+        """A table that :meth:`store_whole` wrote, or no rows."""
+        return read_or_empty(self.spark, f"{self.folder}/{name}/{_run(self.spark, f'{self.folder}/{name}-run')}", self.tables[name][0])
+
+    def store_whole(self, name: str, rows: DataFrame) -> None:
+        """Write a table that has no partitions, once and in place; it is read only after all of it is written."""
+        run = uuid.uuid4().hex
+        rows.write.parquet(f"{self.folder}/{name}/{run}")
+        self._note(f"{name}-run", run)
+
     def replace(self, rows: dict[str, DataFrame]) -> None:
         """Replace the partitions that ``rows`` holds, by table; all other partitions stay as they are.
 

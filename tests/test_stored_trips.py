@@ -81,6 +81,17 @@ def test_merging_a_batch_again_changes_nothing(spark, scratch):
     assert stored.count() == 20 and stored.exceptAll(merged).isEmpty()
 
 
+def test_a_batch_of_corrections_leaves_stored_trips_in_place(spark, scratch):
+    trips = fx.trips(spark, [{"trip_id": i, "passenger_fare": 1.0} for i in range(20)] * 2)
+    os.mkdir(f"{scratch}/land")
+    jobs.streaming_adjustment_upsert(spark, f"{scratch}/land", trips, f"{scratch}/out", f"{scratch}/ck")
+    before = _files(f"{scratch}/out/trips")
+    fx.adjustments(spark, [(i, i, fx.at(5), 9.0, None, None, None) for i in range(20)]).write.mode("append").parquet(f"{scratch}/land")
+    merged = jobs.streaming_adjustment_upsert(spark, f"{scratch}/land", trips, f"{scratch}/out", f"{scratch}/ck")
+    assert [tuple(r) for r in merged.select("passenger_fare", "adjustment_count").collect()] == [(9.0, 1)] * 20
+    assert _files(f"{scratch}/out/trips") == before
+
+
 def test_a_refresh_compares_trips_by_id_alone(spark, scratch, monkeypatch):
     trips, landed, zones = _tables(spark)
     plans = []
