@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm import decontaminate, language, mixing, simhash, token_files
-from ridelens.llm.storage import read_input, stored
+from ridelens.llm.storage import beside, fits_broadcast, read_input, stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -34,12 +34,19 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows if repeated.isEmpty() else rows.dropDuplicates(["row_key"])
 
 
+def _beside(decided: DataFrame) -> DataFrame:
+    """Decisions by key as a side of a join with whole rows: broadcast while they are small, so that the texts stay where they are."""
+    decided = stored(decided, "decisions")
+    return beside(decided, fits_broadcast(decided))
+
+
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told; that of a null or empty text can't."""
     rows = _keyed(docs)
     # Stored first: a filter moved into the formulas for the languages' shares would work them out many times.
-    found = stored(language.languages_of(_by_key(rows)), "languages").where("accepted").select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(found, "row_key", "left_semi").select("row.*")
+    found = stored(language.languages_of(_by_key(rows)), "languages")
+    dropped = found.where("not accepted").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(_beside(dropped), "row_key", "left_anti").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,26 +55,29 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     Texts without words are near-duplicates of each other.
     """
     rows = _keyed(docs)
-    found = simhash.near_duplicates(_by_key(rows), simhash.SHINGLE_WORDS, simhash.MAX_BITS).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    found = stored(simhash.near_duplicates(_by_key(rows), simhash.SHINGLE_WORDS, simhash.MAX_BITS)
+                   .select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = rows.select("row_key", "row.doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")).select("row_key")
-    return _once(rows.join(first, "row_key", "left_semi")).select("row.*")
+    dropped = found.select("row_key").join(first, "row_key", "left_anti")
+    return _once(rows.join(_beside(dropped), "row_key", "left_anti")).select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items; a null or empty text holds none."""
     rows = _keyed(docs)
     found = decontaminate.benchmark_overlap(_by_key(rows), read_input(spark, tables_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("row.*")
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(_beside(dropped), "row_key", "left_anti").select("row.*")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources asks; one taken twice has two rows.  A null source is a source."""
     rows = _keyed(docs)
     # Equal rows are drawn one by one; which of them is taken makes no difference.
-    copies = mixing.mix_sources(_by_key(rows)).groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    taken = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("row_key")
-    return _once(rows).join(taken, "row_key").select("row.*")
+    copies = mixing.mix_sources(_by_key(rows)).groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").cast("int").alias("copies"))
+    taken = _once(rows).join(_beside(copies.where("copies != 1")), "row_key", "left")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")
 
 
 def token_output(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

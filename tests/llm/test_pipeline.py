@@ -51,6 +51,18 @@ def test_further_columns_are_kept_whatever_their_names(spark, tables_dir):
         assert kept.columns == docs.columns and not kept.isEmpty() and kept.exceptAll(kept.join(docs, docs.columns, "left_semi")).isEmpty(), name
 
 
+def test_few_decisions_do_not_move_texts(spark, tables_dir):
+    """Decisions meet the texts where these are, even if the session's own broadcasts are off."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id < 30")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, stage in corpus_pipeline.STAGES[:4]:
+            plan = stage(spark, docs, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, name
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
